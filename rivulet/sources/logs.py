@@ -50,16 +50,19 @@ def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(log_path(base_dir, name))
 
 
-def read_log_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None,
-                    max_bytes_per_trigger: str | None = None) -> DataFrame:
+def read_log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                    max_bytes_per_trigger: str | None = None, file_filter: str | None = None) -> DataFrame:
     """Read a folder of log files as a stream with the log's declared schema.
 
     File sources start from the earliest file; every file present or added
-    later is read once, tracked by the query's checkpoint.
+    later is read once, tracked by the query's checkpoint. ``file_filter`` is a
+    file-name glob for folders that hold other logs too.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    return reader.load(path)
+    return reader.load(folder)
