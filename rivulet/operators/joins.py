@@ -51,3 +51,25 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_time: Column,
         *[F.col(f"_aj_fact.{c}").alias(c) for c in fcols],
         *[F.when(live, F.col(f"_aj_current.{k}")).alias(k) for k in table_values],
         F.coalesce(live, F.lit(False)).alias("_asof_found"))
+
+
+def interval_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
+                  left_time: Column, right_time: Column, within_ms: int,
+                  left_cols: dict[str, Column], right_cols: dict[str, Column]) -> DataFrame:
+    """All pairs with equal keys whose times differ by at most ``within_ms`` (bounds included).
+
+    Times are cut into buckets of ``within_ms``; a right row sits in one
+    bucket and each left row is sent to the three buckets it can match. The
+    equi-join on ``(key, bucket)`` spreads a busy key over its time range, and
+    each pair is produced exactly once.
+    """
+    lb = F.floor(F.unix_millis(left_time) / F.lit(within_ms)).cast("long")
+    rb = F.floor(F.unix_millis(right_time) / F.lit(within_ms)).cast("long")
+    lt = left.select(left_key.alias("_ij_key"), F.unix_millis(left_time).alias("_ij_lt"),
+                     F.explode(F.array(lb - 1, lb, lb + 1)).alias("_ij_b"),
+                     *[v.alias(k) for k, v in left_cols.items()])
+    rt = right.select(right_key.alias("_ij_rkey"), F.unix_millis(right_time).alias("_ij_rt"), rb.alias("_ij_rb"),
+                      *[v.alias(k) for k, v in right_cols.items()])
+    j = lt.join(rt, (lt["_ij_key"] == rt["_ij_rkey"]) & (lt["_ij_b"] == rt["_ij_rb"]) &
+                (F.abs(lt["_ij_lt"] - rt["_ij_rt"]) <= within_ms), "inner")
+    return j.select(F.col("_ij_key").alias("key"), *left_cols, *right_cols)

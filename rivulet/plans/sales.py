@@ -161,9 +161,11 @@ SELECT userName, sum(salesAmount) AS total FROM sales_log WHERE userName IS NOT
 """
 
 REDUCE_LATEST_TOTAL_SQL = """
-SELECT userName, max(seq) AS seq, arg_max(department, seq) AS department, arg_max(salesAmount, seq) AS salesAmount,
-       sum(salesAmount) AS totalSalesAmount
-FROM sales_log WHERE userName IS NOT NULL GROUP BY userName
+SELECT userName, seq, department, salesAmount, _t AS totalSalesAmount
+FROM (SELECT *, row_number() OVER (PARTITION BY userName ORDER BY seq DESC) AS rn,
+             sum(salesAmount) OVER (PARTITION BY userName) AS _t
+      FROM sales_log WHERE userName IS NOT NULL)
+WHERE rn = 1
 """
 
 REDUCE_ARGMAX_SQL = """
