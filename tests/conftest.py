@@ -59,7 +59,7 @@ def _norm_value(v):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.value // 1000 if hasattr(v, "hour") else str(v)
+        return ts.value // 1000
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v
