@@ -17,7 +17,7 @@ from rivulet.operators.scan import TIME_BUCKET_MS, Agg, prefix_aggregate, time_b
 def asof_lookup(facts: DataFrame, fact_key: Column, fact_time: Column,
                 table: DataFrame, table_key: Column, table_time: Column, table_seq: Column,
                 table_values: dict[str, Column], table_live: Column,
-                width_ms: int = TIME_BUCKET_MS) -> DataFrame:
+                width_ms: int = TIME_BUCKET_MS, table_first: bool = True) -> DataFrame:
     """Attach to each fact the table row current at the fact's time.
 
     The current row is the table row of the same key with the largest
@@ -29,14 +29,14 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_time: Column,
     """
     fcols = facts.columns
     f = facts.select(
-        fact_key.alias("_aj_key"), fact_time.alias("_aj_time"), F.lit(1).alias("_aj_rank"),
+        fact_key.alias("_aj_key"), fact_time.alias("_aj_time"), F.lit(1 if table_first else 0).alias("_aj_rank"),
         F.lit(None).cast("long").alias("_aj_seq"),
         F.struct(*[F.col(c) for c in fcols]).alias("_aj_fact"))
     payload_type = table.select(F.struct(table_time.alias("t"), table_seq.alias("s"),
                                          table_live.alias("live"),
                                          *[v.alias(k) for k, v in table_values.items()])).schema[0].dataType
     t = table.select(
-        table_key.alias("_aj_key"), table_time.alias("_aj_time"), F.lit(0).alias("_aj_rank"),
+        table_key.alias("_aj_key"), table_time.alias("_aj_time"), F.lit(0 if table_first else 1).alias("_aj_rank"),
         table_seq.cast("long").alias("_aj_seq"),
         F.lit(None).cast(facts.select(F.struct(*[F.col(c) for c in fcols])).schema[0].dataType).alias("_aj_fact"),
         F.struct(table_time.alias("t"), table_seq.alias("s"), table_live.alias("live"),
@@ -47,7 +47,7 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_time: Column,
         both, ["_aj_key"], [F.col("_aj_time"), F.col("_aj_rank"), F.col("_aj_seq")],
         [Agg("_aj_current", "max", F.col("_aj_row"))], time_bucket("_aj_time", width_ms))
     live = F.col("_aj_current.live")
-    return scanned.where(F.col("_aj_rank") == 1).select(
+    return scanned.where(F.col("_aj_fact").isNotNull()).select(
         *[F.col(f"_aj_fact.{c}").alias(c) for c in fcols],
         *[F.when(live, F.col(f"_aj_current.{k}")).alias(k) for k in table_values],
         F.coalesce(live, F.lit(False)).alias("_asof_found"))

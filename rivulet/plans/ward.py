@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.joins import asof_lookup
 from rivulet.operators.records import distinct_records, table_max, with_stream_time
+from rivulet.operators.scan import TIME_BUCKET_MS, Agg, prefix_aggregate, time_bucket
 from rivulet.operators.windows import (closed, hopping_windows, session_counts, sliding_counts,
                                        windowed_counts)
 from rivulet.sources.logs import read_log
@@ -95,6 +96,91 @@ def alerts(beats: DataFrame, patients: DataFrame, rooms: DataFrame, size_ms: int
                     "patientName", "patientAge", "sickRoomID", "doctorName"))
 
 
+PATIENT_FIELDS = ["patientName", "patientAge", "sickRoomID"]
+DAY_MS = 86_400_000
+
+
+def _patient_rows(patients: DataFrame) -> DataFrame:
+    return patients.where(F.col("patient_id").isNotNull()).select(
+        "seq", "ts", "patient_id", F.col("value").isNotNull().alias("live"),
+        *[F.col(f"value.{f}").alias(f) for f in PATIENT_FIELDS])
+
+
+def _room_rows(rooms: DataFrame) -> DataFrame:
+    return rooms.where(F.col("room_id").isNotNull()).select(
+        "seq", "ts", "room_id", F.col("value").isNotNull().alias("live"), F.col("value.doctorName").alias("doctorName"))
+
+
+def _latest(rows: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    g = rows.groupBy(key).agg(F.max_by(F.struct("live", *fields), F.col("seq")).alias("_l"))
+    return g.where(F.col("_l.live")).select(key, *[F.col(f"_l.{f}").alias(f) for f in fields])
+
+
+def patients_in_rooms(patients: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Every live patient joined to the live room its ``sickRoomID`` names (latest rows by seq)."""
+    p = _latest(_patient_rows(patients), "patient_id", PATIENT_FIELDS)
+    r = _latest(_room_rows(rooms), "room_id", ["doctorName"])
+    return p.join(r, p["sickRoomID"] == r["room_id"], "inner").select("patient_id", *PATIENT_FIELDS, "doctorName")
+
+
+def patient_room_changes(patients: DataFrame, rooms: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """Every change of the patient-room join as patients move and rooms change.
+
+    Rows of both logs are applied in order of time, then patients before
+    rooms, then seq. A patient row affects its patient: the result is emitted
+    when the patient and its room are live just after the row, or a delete when
+    they were live just before. A room row affects every patient whose current
+    version then points to it. Patients' previous versions and rooms' current
+    versions are found with prefix scans and as-of lookups; the patients a room
+    change affects are found with a range join of the change time against each
+    patient version's validity interval, bucketed by day so that a busy room
+    meets only versions alive in the same day.
+    """
+    p = _patient_rows(patients)
+    r = _room_rows(rooms)
+    pstruct = F.struct(F.col("ts"), F.col("seq"), F.col("live"), *[F.col(f) for f in PATIENT_FIELDS])
+    p = prefix_aggregate(p, ["patient_id"], [F.col("ts"), F.col("seq")], [Agg("prev", "max", pstruct)],
+                         time_bucket("ts", TIME_BUCKET_MS), inclusive=False)
+    p = prefix_aggregate(p, ["patient_id"], [F.col("ts").desc(), F.col("seq").desc()],
+                         [Agg("next", "min", F.struct(F.col("ts"), F.col("seq")))],
+                         -time_bucket("ts", TIME_BUCKET_MS), inclusive=False)
+    room_values = {"doctorName": F.col("doctorName")}
+    # patient events: the room current just before the patient row, for its new and its old room
+    pe = asof_lookup(p, F.when(F.col("live"), F.col("sickRoomID")), F.col("ts"), r, F.col("room_id"), F.col("ts"),
+                     F.col("seq"), room_values, F.col("live"), table_first=False)
+    pe = pe.withColumnRenamed("_asof_found", "now_ok").withColumnRenamed("doctorName", "now_doctor")
+    pe = asof_lookup(pe, F.when(F.col("prev.live"), F.col("prev.sickRoomID")), F.col("ts"), r, F.col("room_id"),
+                     F.col("ts"), F.col("seq"), room_values, F.col("live"), table_first=False)
+    pe = pe.withColumnRenamed("_asof_found", "before_ok")
+    now = F.col("live") & F.col("now_ok")
+    before = F.coalesce(F.col("prev.live"), F.lit(False)) & F.col("before_ok")
+    patient_events = pe.where(now | before).select(
+        F.lit("patient_changes").alias("source"), "seq", "patient_id", (~now).alias("deleted"),
+        *[F.when(now, F.col(f)).alias(f) for f in PATIENT_FIELDS], F.when(now, F.col("now_doctor")).alias("doctorName"))
+
+    # room events: previous version of the room, then the patients pointing to it at that moment
+    rr = prefix_aggregate(r, ["room_id"], [F.col("ts"), F.col("seq")], [Agg("prev_live", "max", F.struct(
+        F.col("ts"), F.col("seq"), F.col("live")))], time_bucket("ts", TIME_BUCKET_MS), inclusive=False)
+    last_day = F.floor(F.unix_millis(table_max(rooms, "ts")) / F.lit(bucket_ms)).cast("long")
+    versions = p.where(F.col("live") & F.col("sickRoomID").isNotNull()).select(
+        F.col("patient_id"), F.col("ts").alias("v_from"), F.col("next.ts").alias("v_until"),
+        *[F.col(f) for f in PATIENT_FIELDS])
+    first_b = F.floor(F.unix_millis(F.col("v_from")) / F.lit(bucket_ms)).cast("long")
+    last_b = F.coalesce(F.floor(F.unix_millis(F.col("v_until")) / F.lit(bucket_ms)).cast("long"), last_day)
+    versions = versions.withColumn("_b", F.explode(F.sequence(first_b, F.greatest(first_b, last_b))))
+    events = rr.select(F.col("seq"), F.col("ts").alias("r_ts"), F.col("room_id"), F.col("live").alias("r_live"),
+                       F.col("doctorName"), F.coalesce(F.col("prev_live.live"), F.lit(False)).alias("r_before"),
+                       F.floor(F.unix_millis(F.col("ts")) / F.lit(bucket_ms)).cast("long").alias("_b"))
+    hits = events.join(versions, (events["room_id"] == versions["sickRoomID"]) & (events["_b"] == versions["_b"])
+                       & (versions["v_from"] <= events["r_ts"])
+                       & (versions["v_until"].isNull() | (events["r_ts"] < versions["v_until"])), "inner")
+    room_events = hits.where(F.col("r_live") | F.col("r_before")).select(
+        F.lit("room_changes").alias("source"), "seq", "patient_id", (~F.col("r_live")).alias("deleted"),
+        *[F.when(F.col("r_live"), F.col(f)).alias(f) for f in PATIENT_FIELDS],
+        F.when(F.col("r_live"), F.col("doctorName")).alias("doctorName"))
+    return patient_events.unionByName(room_events)
+
+
 # ---- (spark, base_dir) entries -------------------------------------------------------
 
 def heartbeat_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,6 +188,15 @@ def heartbeat_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
                   read_log(spark, base_dir, "room_changes"))
 
 
+def join_foreign_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    return patients_in_rooms(read_log(spark, base_dir, "patient_changes"), read_log(spark, base_dir, "room_changes"))
+
+
+def join_foreign_key_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return patient_room_changes(read_log(spark, base_dir, "patient_changes"),
+                                read_log(spark, base_dir, "room_changes"))
+
+
 def window_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
     return beat_windows_tumbling(_beats(spark, base_dir))
 
@@ -187,3 +282,50 @@ SELECT patient_id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws
        r.doctorName AS doctorName
 FROM rv WHERE rn2 = 1 AND r IS NOT NULL AND (n >= 100 OR v.patientAge > 25)
 """
+
+JOIN_FOREIGN_KEY_SQL = """
+WITH p AS (SELECT patient_id, value AS v FROM (
+             SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY seq DESC) AS rn FROM patient_changes
+             WHERE patient_id IS NOT NULL) WHERE rn = 1 AND value IS NOT NULL),
+r AS (SELECT room_id, value AS v FROM (
+        SELECT *, row_number() OVER (PARTITION BY room_id ORDER BY seq DESC) AS rn FROM room_changes
+        WHERE room_id IS NOT NULL) WHERE rn = 1 AND value IS NOT NULL)
+SELECT p.patient_id, p.v.patientName AS patientName, p.v.patientAge AS patientAge, p.v.sickRoomID AS sickRoomID,
+       r.v.doctorName AS doctorName
+FROM p JOIN r ON r.room_id = p.v.sickRoomID
+"""
+
+JOIN_FOREIGN_KEY_CHANGES_SQL = """
+WITH u AS (SELECT 'patient_changes' AS source, 0 AS rank, seq, ts, patient_id AS k, value AS pv,
+                  NULL::STRUCT(sickRoomID VARCHAR, doctorName VARCHAR) AS rv
+           FROM patient_changes WHERE patient_id IS NOT NULL
+           UNION ALL
+           SELECT 'room_changes', 1, seq, ts, room_id, NULL, value FROM room_changes WHERE room_id IS NOT NULL),
+o AS (SELECT *, row_number() OVER (ORDER BY ts, rank, seq) AS pos FROM u),
+pver AS (SELECT k AS patient_id, pos, pv, lead(pos) OVER (PARTITION BY k ORDER BY pos) AS npos FROM o WHERE rank = 0),
+rver AS (SELECT k AS room_id, pos, rv, lead(pos) OVER (PARTITION BY k ORDER BY pos) AS npos FROM o WHERE rank = 1),
+pe AS (SELECT o.source, o.seq, o.pos, o.k AS patient_id, o.pv AS nowv,
+              (SELECT p2.pv FROM pver p2 WHERE p2.patient_id = o.k AND p2.npos = o.pos) AS prevv
+       FROM o WHERE rank = 0),
+pe2 AS (SELECT pe.*,
+          (SELECT r.rv FROM rver r WHERE r.room_id = pe.nowv.sickRoomID AND r.pos < pe.pos
+             AND (r.npos IS NULL OR r.npos > pe.pos)) AS nowr,
+          (SELECT r.rv FROM rver r WHERE r.room_id = pe.prevv.sickRoomID AND r.pos < pe.pos
+             AND (r.npos IS NULL OR r.npos > pe.pos)) AS prevr
+        FROM pe),
+re AS (SELECT o.source, o.seq, p.patient_id, p.pv AS v, o.rv AS nowr,
+              (SELECT r.rv FROM rver r WHERE r.room_id = o.k AND r.npos = o.pos) AS prevr
+       FROM o JOIN pver p ON p.pv.sickRoomID = o.k AND p.pos < o.pos AND (p.npos IS NULL OR p.npos > o.pos)
+       WHERE o.rank = 1 AND p.pv IS NOT NULL)
+SELECT source, seq, patient_id, false AS deleted, nowv.patientName AS patientName, nowv.patientAge AS patientAge,
+       nowv.sickRoomID AS sickRoomID, nowr.doctorName AS doctorName
+FROM pe2 WHERE nowv IS NOT NULL AND nowr IS NOT NULL
+UNION ALL
+SELECT source, seq, patient_id, true, NULL, NULL, NULL, NULL FROM pe2
+WHERE NOT (nowv IS NOT NULL AND nowr IS NOT NULL) AND prevv IS NOT NULL AND prevr IS NOT NULL
+UNION ALL
+SELECT source, seq, patient_id, false, v.patientName, v.patientAge, v.sickRoomID, nowr.doctorName FROM re
+WHERE nowr IS NOT NULL
+UNION ALL
+SELECT source, seq, patient_id, true, NULL, NULL, NULL, NULL FROM re WHERE nowr IS NULL AND prevr IS NOT NULL
+"""
