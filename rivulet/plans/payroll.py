@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from rivulet.operators.changelog import (change_rows, filter_table, map_table_values, regroup_deltas,
                                          snapshot)
 from rivulet.operators.scan import Agg, prefix_aggregate, seq_bucket
+from rivulet.session import new_work_dir
 from rivulet.sources.logs import read_log
+from rivulet.sources.versioned_table import merge_changes, read_table
 
 FIELDS = ["empNo", "name", "department", "age", "salary", "title", "totalSalary"]
 CHANGE_FIELDS = ["department", "age", "salary", "title"]
@@ -88,6 +90,21 @@ def department_history(changes: DataFrame) -> DataFrame:
     return r.select("seq", "sign", "department", "totalSalary", "headcount")
 
 
+def materialize(spark: SparkSession, changes: DataFrame, table: str, batches: int = 3) -> DataFrame:
+    """Apply the changelog to the keyed table ``table`` in ``batches`` seq ranges, in order.
+
+    The split points are the seq range's bounds (two numbers fetched from the
+    log); each range is merged as one batch.
+    """
+    lo, hi = changes.agg(F.min("seq"), F.max("seq")).first()
+    if lo is not None:
+        step = (hi - lo) // batches + 1
+        for i in range(batches):
+            part = changes.where((F.col("seq") >= lo + i * step) & (F.col("seq") < lo + (i + 1) * step))
+            merge_changes(spark, table, part, "emp_no", FIELDS)
+    return read_table(spark, table)
+
+
 # ---- (spark, base_dir) entries -------------------------------------------------------
 
 def table_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -136,6 +153,14 @@ def employee_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return titled_data_and_cloud(_changes(spark, base_dir))
 
 
+def table_materialize(spark: SparkSession, base_dir: str) -> DataFrame:
+    table = new_work_dir(spark, "table_materialize") + "/employees"
+    changes = _changes(spark, base_dir)
+    materialize(spark, changes, table)
+    merge_changes(spark, table, changes, "emp_no", FIELDS)  # a re-run of the whole log changes nothing
+    return read_table(spark, table).select("emp_no", *FIELDS)
+
+
 def department_payroll(spark: SparkSession, base_dir: str) -> DataFrame:
     return department_totals(_changes(spark, base_dir)).select("department", "totalSalary")
 
@@ -155,6 +180,8 @@ TABLE_SNAPSHOT_SQL = _CHANGES_SQL + """
 SELECT emp_no, empNo, name, department, age, salary, title, totalSalary FROM last
 """
 
+TABLE_MATERIALIZE_SQL = TABLE_SNAPSHOT_SQL
+
 TABLE_CHANGES_SQL = _CHANGES_SQL + """
 SELECT seq, emp_no, deleted, department, age, salary, title FROM c
 """
