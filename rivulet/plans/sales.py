@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from rivulet.operators.scan import Agg, prefix_aggregate, seq_bucket
 from rivulet.operators.state import ordered_fold
-from rivulet.sources.logs import read_log
+from rivulet.session import new_work_dir
+from rivulet.sources.logs import log_path, open_log_stream, read_log
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,6 +150,17 @@ def udf_fold(spark: SparkSession, base_dir: str) -> DataFrame:
     return department_changes(_sales(spark, base_dir))
 
 
+def sink_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every sale to a file sink with a checkpoint, run the write again, read back."""
+    from rivulet.streaming.jobs import start_log_copy
+
+    w = new_work_dir(spark, "sink_roundtrip")
+    for _ in range(2):
+        src = open_log_stream(spark, base_dir, "sales_log", file_filter=log_path("", "sales_log").lstrip("/"))
+        start_log_copy(spark, src, w + "/sink", w + "/checkpoint").awaitTermination()
+    return spark.read.parquet(w + "/sink")
+
+
 # ---- reference SQL (DuckDB) ----------------------------------------------------------
 
 RUNNING_COUNT_SQL = """
@@ -208,3 +220,9 @@ SELECT u.userName, arg_max(d.department, d.seq) AS last_department,
 FROM (SELECT DISTINCT userName FROM sales_log WHERE userName IS NOT NULL) u
 LEFT JOIN d ON d.userName = u.userName GROUP BY u.userName
 """
+
+SINK_ROUNDTRIP_SQL = """
+SELECT seq, timezone('UTC', ts) AS ts, userName, department, salesAmount, totalSalesAmount FROM sales_log
+"""
+
+SOURCE_STREAM_SQL = SINK_ROUNDTRIP_SQL

@@ -273,3 +273,5 @@ UNION ALL SELECT 'address_log', seq, timezone('UTC', ts), msg_key, line FROM add
 """
 
 SELECT_KEY_SQL = "SELECT seq, split_part(line, ',', 1) AS key, line FROM name_log"
+
+JOIN_INTERVAL_STREAM_SQL = JOIN_INTERVAL_INNER_SQL

@@ -9,6 +9,7 @@ Every log is read with its declared schema (never inferred). Each record has
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _D, _I, _TS = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType(), T.TimestampType()
@@ -66,3 +67,38 @@ def read_log_stream(spark: SparkSession, folder: str, name: str, max_files_per_t
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(folder)
+
+
+def read_kafka_log(spark: SparkSession, servers: str, topic: str, start: str = "earliest") -> DataFrame:
+    """Read a Kafka topic as a stream of ``key``/``value`` strings with ``ts`` and a
+    ``seq`` made of ``(partition, offset)``.
+
+    ``start`` is ``earliest`` (every retained record) or ``latest`` (only records
+    written after the first start); a restart resumes from the checkpoint
+    either way. Needs the Spark Kafka connector on the classpath.
+    """
+    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+           .option("subscribe", topic).option("startingOffsets", start).load())
+    return raw.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                      F.col("timestamp").alias("ts"), F.struct("partition", "offset").alias("seq"))
+
+
+def write_kafka_log(df: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Write ``key``/``value`` string columns to a Kafka topic (at-least-once)."""
+    return (df.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value").writeStream
+            .format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def open_log_stream(spark: SparkSession, folder: str, name: str, start: str = "earliest",
+                    file_filter: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A log folder as a stream from a chosen start position.
+
+    File sources read every file present at the first start (``earliest``);
+    ``latest`` is offered by the Kafka reader, since a file source has no
+    position before its first file.
+    """
+    if start != "earliest":
+        raise ValueError("file log streams start at the earliest file; use read_kafka_log for 'latest'")
+    return read_log_stream(spark, folder, name, max_files_per_trigger=max_files_per_trigger,
+                           file_filter=file_filter)

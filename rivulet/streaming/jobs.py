@@ -68,3 +68,32 @@ def start_log_copy(spark: SparkSession, log: DataFrame, sink: str, checkpoint: s
     """Deliver a log's rows unchanged to a file sink; the sink's commit log makes
     it exactly-once, so a re-run after completion adds nothing."""
     return _to_files(log, sink, checkpoint, available_now)
+
+
+def interval_join_stream(names: DataFrame, addresses: DataFrame, within_ms: int = 60_000,
+                         grace: str = "24 hours") -> DataFrame:
+    """Name-address pairs logged within ``within_ms`` of each other, as a stream.
+
+    Both sides carry a watermark of ``grace``; Spark's symmetric hash join keeps
+    each side's rows only until no row within the bound can still arrive, so
+    state is bounded by time, and each pair is appended once.
+    """
+    from rivulet.functions.text import first_field
+
+    def side(df: DataFrame, p: str) -> DataFrame:
+        return (df.where(F.col("line").isNotNull())
+                .select(F.col("seq").alias(f"{p}_seq"), F.col("ts").alias(f"{p}_ts"),
+                        first_field(F.col("line")).alias(f"{p}_key"), F.col("line").alias(f"{p}_line"))
+                .withWatermark(f"{p}_ts", grace))
+    left, right = side(names, "left"), side(addresses, "right")
+    bound = F.expr(f"INTERVAL {within_ms} MILLISECONDS")
+    cond = ((F.col("left_key") == F.col("right_key"))
+            & (F.col("right_ts") >= F.col("left_ts") - bound) & (F.col("right_ts") <= F.col("left_ts") + bound))
+    return left.join(right, cond, "inner").select(
+        "left_seq", "right_seq", F.col("left_key").alias("key"),
+        F.concat(F.col("left_line"), F.lit("----"), F.col("right_line")).alias("value"))
+
+
+def start_interval_join(spark: SparkSession, names: DataFrame, addresses: DataFrame, sink: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    return _to_files(interval_join_stream(names, addresses), sink, checkpoint, available_now)
