@@ -77,7 +77,15 @@ def alerts(beats: DataFrame, patients: DataFrame, rooms: DataFrame, size_ms: int
     fires when the count reaches ``urgent_beats`` or the patient is older than
     ``min_age``.
     """
-    w = closed_beat_windows(beats, size_ms, grace_ms).where(F.col("beats") > min_beats)
+    return alert_rows(closed_beat_windows(beats, size_ms, grace_ms), patients, rooms, grace_ms, min_beats,
+                      urgent_beats, min_age)
+
+
+def alert_rows(windows: DataFrame, patients: DataFrame, rooms: DataFrame, grace_ms: int = 1_000,
+               min_beats: int = 80, urgent_beats: int = 100, min_age: int = 25) -> DataFrame:
+    """Alerts from closed windows (``patient_id``, bounds, ``beats``), with patient
+    and room versions looked up at each window's close instant."""
+    w = windows.where(F.col("beats") > min_beats)
     w = w.withColumn("_at", F.col("window_end") + F.expr(f"make_dt_interval(0, 0, 0, {grace_ms / 1000.0})"))
     with_patient = asof_lookup(
         w, F.col("patient_id"), F.col("_at"),

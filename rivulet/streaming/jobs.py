@@ -5,6 +5,8 @@ order (a log read in order does); checkpoints make every job resumable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,3 +99,56 @@ def interval_join_stream(names: DataFrame, addresses: DataFrame, within_ms: int
 def start_interval_join(spark: SparkSession, names: DataFrame, addresses: DataFrame, sink: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     return _to_files(interval_join_stream(names, addresses), sink, checkpoint, available_now)
+
+
+def start_traffic_bursts(spark: SparkSession, traffic: DataFrame, state: str, sink: str, checkpoint: str,
+                         threshold: int = 10, available_now: bool = True) -> StreamingQuery:
+    """Burst alerts, written again each time a window's count rises at or above ``threshold``."""
+    from rivulet.streaming.windows import WindowedCounter, start_windowed
+
+    counter = WindowedCounter(["remoteAddress"], 60_000, 60_000, 0, "requests", state, sink, emit="updates",
+                              finish=lambda d: d.where(F.col("requests") >= threshold),
+                              key_filter=lambda d: d.where(F.col("remoteAddress").isNotNull()))
+    return start_windowed(traffic, counter, checkpoint, available_now)
+
+
+def start_page_views(spark: SparkSession, traffic: DataFrame, state: str, sink: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Views per page and hopping window, each appended once after it closes."""
+    from rivulet.streaming.windows import WindowedCounter, start_windowed
+
+    counter = WindowedCounter(["page"], 60_000, 10_000, 0, "views", state, sink, emit="closed",
+                              key_filter=lambda d: d.where(F.col("page").isNotNull()))
+    return start_windowed(traffic, counter, checkpoint, available_now)
+
+
+def start_heartbeat_alerts(spark: SparkSession, beats: DataFrame, patients: Callable[[], DataFrame],
+                           rooms: Callable[[], DataFrame], state: str, sink: str, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Doctor alerts from windows of beats, appended once each window closes.
+
+    ``patients`` and ``rooms`` give the current changelog tables (read from
+    their beginning at each batch), so a closing window sees the versions
+    current at its close instant.
+    """
+    from rivulet.plans.ward import alert_rows
+    from rivulet.streaming.windows import WindowedCounter, start_windowed
+
+    counter = WindowedCounter(["patient_id"], 60_000, 60_000, 1_000, "beats", state, sink, emit="closed",
+                              finish=lambda w: alert_rows(w, patients(), rooms()),
+                              key_filter=lambda d: d.where(F.col("patient_id").isNotNull()))
+    return start_windowed(beats.select("seq", "ts", "patient_id"), counter, checkpoint, available_now)
+
+
+def visitor_sessions_counter(state: str, sink: str, gap_ms: int = 60_000, lateness_ms: int = 15 * 60_000):
+    from rivulet.streaming.windows import SessionCounter
+
+    return SessionCounter("remoteAddress", gap_ms, lateness_ms, state, sink)
+
+
+def start_visitor_sessions(spark: SparkSession, traffic: DataFrame, counter, checkpoint: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """Visits per address, each appended once it is final; ``counter.drain`` after the last input."""
+    from rivulet.streaming.windows import start_windowed
+
+    return start_windowed(traffic, counter, checkpoint, available_now)
