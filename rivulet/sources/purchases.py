@@ -33,68 +33,77 @@ _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(
 _DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
-def _type_of(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
-
-
-def _absent(t: Column) -> Column:
-    return t.isNull() | (t == "VOID")
-
-
-def _text(v: Column, field: str) -> Column:
-    return F.variant_get(v, f"$.{field}", "string")
-
-
 def decode_purchases(log: DataFrame, payload: str = "payload") -> DataFrame:
     """Every log row with ``reason`` (null when accepted), ``payload_length`` and
-    the ten typed fields (null for rejected rows). The payload column is dropped."""
+    the ten typed fields (null for rejected rows). The payload column is dropped.
+
+    The decode runs in three layered projections so that each payload is
+    parsed once and each field read once: parse, read every field's token
+    type and text, then judge. It ends in a one-row ``inline`` so that
+    filters on ``reason`` placed by callers stay above the decode instead of
+    being pushed into the scan, where they would repeat the parse per check.
+    """
+    base = [c for c in log.columns if c != payload]
     p = F.col(payload)
-    v = F.try_parse_json(p)
-    keys = F.json_object_keys(p)
-    trimmed = F.trim(p)
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<") & trimmed.endswith("}")
-
-    checks = [~F.exists(keys, lambda k: ~k.isin(*PURCHASE_FIELDS))]
-    for f in ALL_STRING_FIELDS:
-        t = _type_of(v, f)
-        checks.append(_absent(t) | (t == "STRING"))
-
-    tq = _type_of(v, "quantity")
-    q_text = _text(v, "quantity")
-    q_num = F.try_variant_get(v, "$.quantity", "int")
-    q_ok = _absent(tq) | (tq.isin(*_INT_TYPES) & q_num.isNotNull()) | (
-        (tq == "STRING") & q_text.rlike(_INTEGER_TEXT) & q_text.try_cast("int").isNotNull())
-    quantity = F.when(_absent(tq), F.lit(0)).when(tq == "STRING", q_text.try_cast("int")).otherwise(q_num)
-
-    tp = _type_of(v, "price")
-    p_text = _text(v, "price")
-    p_ok = _absent(tp) | tp.isin(*_NUMBER_TYPES) | tp.startswith("DECIMAL") | (
-        (tp == "STRING") & p_text.rlike(_NUMBER_TEXT))
-    price = F.when(_absent(tp), F.lit(0.0)).when(tp == "STRING", p_text.try_cast("double")).otherwise(
-        F.try_variant_get(v, "$.price", "double"))
-
-    td = _type_of(v, "purchaseDate")
-    d_text = _text(v, "purchaseDate")
+    parsed = log.select(*base, p.alias("_p"), F.try_parse_json(p).alias("_v"),
+                        F.json_object_keys(p).alias("_keys"))
+
+    v = F.col("_v")
+    read = parsed.select(
+        *base, "_p", "_v", "_keys",
+        *[F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(f"_t_{f}") for f in PURCHASE_FIELDS],
+        *[F.variant_get(v, f"$.{f}", "string").alias(f"_s_{f}") for f in PURCHASE_FIELDS],
+        F.try_variant_get(v, "$.quantity", "int").alias("_n_quantity"),
+        F.try_variant_get(v, "$.price", "double").alias("_n_price"))
+
+    def t(f: str) -> Column:
+        return F.col(f"_t_{f}")
+
+    def s(f: str) -> Column:
+        return F.col(f"_s_{f}")
+
+    def absent(f: str) -> Column:
+        return t(f).isNull() | (t(f) == "VOID")
+
+    pc = F.col("_p")
+    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<") & F.trim(pc).endswith("}")
+    checks = [F.size(F.array_except(F.col("_keys"), F.array(*[F.lit(f) for f in PURCHASE_FIELDS]))) == 0]
+    checks += [absent(f) | (t(f) == "STRING") for f in ALL_STRING_FIELDS]
+
+    q_text = s("quantity")
+    checks.append(absent("quantity") | (t("quantity").isin(*_INT_TYPES) & F.col("_n_quantity").isNotNull()) | (
+        (t("quantity") == "STRING") & q_text.rlike(_INTEGER_TEXT) & q_text.try_cast("int").isNotNull()))
+    quantity = (F.when(absent("quantity"), F.lit(0)).when(t("quantity") == "STRING", q_text.try_cast("int"))
+                .otherwise(F.col("_n_quantity")))
+
+    p_text = s("price")
+    checks.append(absent("price") | t("price").isin(*_NUMBER_TYPES) | t("price").startswith("DECIMAL") | (
+        (t("price") == "STRING") & p_text.rlike(_NUMBER_TEXT)))
+    price = (F.when(absent("price"), F.lit(0.0)).when(t("price") == "STRING", p_text.try_cast("double"))
+             .otherwise(F.col("_n_price")))
+
+    d_text = s("purchaseDate")
     d_full = F.when(d_text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), d_text).otherwise(F.concat(d_text, F.lit("Z")))
     d_parsed = F.try_to_timestamp(d_full, F.lit(_DATE_FORMAT))
-    d_ok = _absent(td) | ((td == "STRING") & d_text.rlike(_DATE_TEXT) & d_parsed.isNotNull())
-    checks += [q_ok, p_ok, d_ok]
+    checks.append(absent("purchaseDate") | (
+        (t("purchaseDate") == "STRING") & d_text.rlike(_DATE_TEXT) & d_parsed.isNotNull()))
+    purchase_date = F.when(absent("purchaseDate"), F.lit(None).cast("timestamp")).otherwise(d_parsed)
 
-    fields_ok = checks[0]
-    for c in checks[1:]:
+    fields_ok = F.lit(True)
+    for c in checks:
         fields_ok = fields_ok & F.coalesce(c, F.lit(False))
-    reason = (F.when(p.isNull(), F.lit("null_payload"))
+    reason = (F.when(pc.isNull(), F.lit("null_payload"))
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("bad_json"))
-              .when(~F.coalesce(fields_ok, F.lit(False)), F.lit("bad_field")))
+              .when(~fields_ok, F.lit("bad_field")))
 
-    decoded = log.select("*", reason.alias("reason"), F.length(p).cast("int").alias("payload_length"),
-                         *[_text(v, f).alias(f) for f in ALL_STRING_FIELDS],
-                         quantity.cast("int").alias("quantity"), price.cast("double").alias("price"),
-                         F.when(_absent(td), F.lit(None).cast("timestamp")).otherwise(d_parsed)
-                         .alias("purchaseDate"))
+    values = {f: s(f) for f in ALL_STRING_FIELDS}
+    values.update(quantity=quantity.cast("int"), price=price.cast("double"), purchaseDate=purchase_date)
+    judged = read.select(*base, reason.alias("reason"), F.length(pc).cast("int").alias("payload_length"),
+                         *[values[f].alias(f) for f in PURCHASE_FIELDS])
     ok = F.col("reason").isNull()
-    return decoded.select(*[c for c in log.columns if c != payload], "reason", "payload_length",
-                          *[F.when(ok, F.col(f)).alias(f) for f in PURCHASE_FIELDS])
+    row = F.struct(*[F.col(c) for c in base], F.col("reason"), F.col("payload_length"),
+                   *[F.when(ok, F.col(f)).alias(f) for f in PURCHASE_FIELDS])
+    return judged.select(F.inline(F.array(row)))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
