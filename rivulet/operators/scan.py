@@ -18,8 +18,6 @@ covers as-of lookups and previous-version retractions.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +27,8 @@ SEQ_BUCKET_WIDTH = 1 << 16
 TIME_BUCKET_MS = 60_000
 
 _BUCKET = "_scan_bucket"
+_PART = "_scan_part"
+_OPART = "_scan_opart"
 
 
 @dataclass(frozen=True)
@@ -74,27 +74,31 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], aggs:
     d = df if isinstance(bucket, str) else df.withColumn(_BUCKET, bucket)
     b = bucket if isinstance(bucket, str) else _BUCKET
     values = [f"_scan_v_{a.name}" for a in aggs]
-    d = d.select("*", *[a.expr.alias(v) for a, v in zip(aggs, values)])
-    part = [*keys, b]
-
-    frame = Window.partitionBy(*part).orderBy(*order).rowsBetween(
+    # Keys and bucket travel as one struct, which is never null and compares
+    # null fields as equal. The join back is then a plain equi-join on the
+    # column the local scan is partitioned by, so the large side is shuffled
+    # once. A null-safe join on the separate columns would hash other
+    # expressions and shuffle it again. With no keys the bucket alone is the
+    # part: a null bucket sorts first and has no offset either way.
+    part = F.struct(*[F.col(k) for k in keys], F.col(b)) if keys else F.col(b)
+    d = d.select("*", part.alias(_PART), *[a.expr.alias(v) for a, v in zip(aggs, values)])
+
+    frame = Window.partitionBy(_PART).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
     local = d.select("*", *[_FN[a.kind](v).over(frame).alias(f"_scan_l_{a.name}")
                             for a, v in zip(aggs, values)])
 
-    totals = d.groupBy(*part).agg(*[_TOTAL[a.kind](v).alias(f"_scan_t_{a.name}")
+    totals = d.groupBy(_PART).agg(*[_TOTAL[a.kind](v).alias(f"_scan_t_{a.name}")
                                    for a, v in zip(aggs, values)])
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1) if keys \
-        else Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*[F.col(c).alias(f"_scan_k_{i}") for i, c in enumerate(part)],
+    bucket_of = F.col(f"{_PART}.{b}") if keys else F.col(_PART)
+    earlier = (Window.partitionBy(*[F.col(f"{_PART}.{k}") for k in keys]) if keys else Window) \
+        .orderBy(bucket_of).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col(_PART).alias(_OPART),
                             *[_TOTAL[a.kind](f"_scan_t_{a.name}").over(earlier).alias(f"_scan_o_{a.name}")
                               for a in aggs])
 
-    cond = reduce(lambda x, y: x & y,
-                  [local[c].eqNullSafe(offsets[f"_scan_k_{i}"]) for i, c in enumerate(part)])
-    joined = local.join(offsets, cond, "left")
-    out = joined.select(
+    joined = local.join(offsets, local[_PART] == offsets[_OPART], "left")
+    return joined.select(
         *[local[c] for c in df.columns],
         *[_combine(a.kind, F.col(f"_scan_l_{a.name}"), F.col(f"_scan_o_{a.name}")).alias(a.name)
           for a in aggs])
-    return out
