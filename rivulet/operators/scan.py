@@ -5,8 +5,8 @@ one task, so a key holding a third of a log would hold a third of the work.
 ``prefix_aggregate`` splits each key's sequence into ordered buckets:
 
 1. a local running aggregate inside each ``(key, bucket)`` partition,
-2. the total of every ``(key, bucket)``, read from the same shuffle as 1
-   (one row per key and bucket, so it is small),
+2. the total of every ``(key, bucket)`` (partially aggregated before the
+   shuffle, so it is small: one row per key and bucket),
 3. the running aggregate of those totals over earlier buckets of the key,
 4. a join of 3 back to 1 on ``(key, bucket)`` and a combine.
 
@@ -82,12 +82,10 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], aggs:
     # part: a null bucket sorts first and has no offset either way.
     part = F.struct(*[F.col(k) for k in keys], F.col(b)) if keys else F.col(b)
     d = d.select("*", part.alias(_PART), *[a.expr.alias(v) for a, v in zip(aggs, values)])
-    # One shuffle feeds both the local scan and the part totals: with the
-    # input clustered by part, neither needs an exchange of its own and the
-    # input is computed once. A named bucket means the caller has clustered
-    # the input by it already.
-    if not isinstance(bucket, str):
-        d = d.repartition(_PART)
+    # The totals read only the part and value columns and are combined before
+    # their shuffle, so the input's second pass is narrow and its shuffle is
+    # one row per part and task. (Sharing the local scan's shuffle instead
+    # would not be reused: column pruning makes the two inputs differ.)
 
     frame = Window.partitionBy(_PART).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
