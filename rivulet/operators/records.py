@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from rivulet.operators.scan import SEQ_BUCKET_WIDTH, Agg, prefix_aggregate, seq_bucket
 
 
-def distinct_records(df: DataFrame, seq: str = "seq") -> DataFrame:
-    """Keep one row per ``seq``: rows with equal ``seq`` are copies of one record
-    (replayed delivery). Partial de-duplication runs before the shuffle."""
-    return df.dropDuplicates([seq])
+def distinct_records(df: DataFrame) -> DataFrame:
+    """Keep one row per record. Rows with equal ``seq`` are copies of one
+    record (replayed delivery), equal in every column, so a whole-row
+    ``distinct`` removes them. It runs as a hash aggregate keyed on the row,
+    with copies removed inside each task before the shuffle; keeping the
+    first row per ``seq`` instead would carry string columns in the
+    aggregation buffer and force a sort-based aggregate."""
+    return df.distinct()
 
 
 def with_stream_time(df: DataFrame, seq: str = "seq", ts: str = "ts", out: str = "stream_time",
@@ -21,13 +25,14 @@ def with_stream_time(df: DataFrame, seq: str = "seq", ts: str = "ts", out: str =
     The stream time of a record is the largest ``ts`` among records of smaller
     ``seq`` (null for the first). It decides lateness: a record is late for a
     window whose end plus grace is at or before its stream time. The log is
-    cut into ``seq`` ranges; copies are removed and running maxima computed
-    inside a range in one shuffle, and range maxima are carried forward.
+    cut into ``seq`` ranges; copies (which share their range) are removed and
+    running maxima computed inside a range in one shuffle, and range maxima
+    are carried forward.
     """
     bucket = "_st_bucket"
     d = (df.withColumn(bucket, seq_bucket(seq, width))
          .repartition(bucket)
-         .dropDuplicates([bucket, seq]))
+         .distinct())
     res = prefix_aggregate(d, [], [F.col(seq)], [Agg(out, "max", F.col(ts))], bucket, inclusive=False)
     return res.drop(bucket)
 
