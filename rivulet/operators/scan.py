@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 SEQ_BUCKET_WIDTH = 1 << 16
 #: Milliseconds per bucket for scans ordered by record time.
 TIME_BUCKET_MS = 60_000
+#: Buckets per group when a key-less scan's bucket totals are scanned again.
+TOTALS_FANOUT = 1 << 12
 
 _BUCKET = "_scan_bucket"
 _PART = "_scan_part"
@@ -63,13 +65,15 @@ def _combine(kind: str, local: Column, offset: Column) -> Column:
 
 
 def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], aggs: list[Agg],
-                     bucket: Column | str, inclusive: bool = True) -> DataFrame:
+                     bucket: Column | str, inclusive: bool = True, coarse: bool = True) -> DataFrame:
     """Add one column per ``Agg``: its value over the key's rows up to this row.
 
     ``order`` must be a total order within a key and ``bucket`` must never
     decrease along it. ``inclusive=False`` leaves the current row out. When
     ``bucket`` is a column name it is taken as already present (for example
     when the caller shuffled by it to deduplicate in the same exchange).
+    ``coarse=False`` orders a key-less scan's bucket totals in one window
+    instead of scanning them in groups.
     """
     d = df if isinstance(bucket, str) else df.withColumn(_BUCKET, bucket)
     b = bucket if isinstance(bucket, str) else _BUCKET
@@ -94,12 +98,26 @@ def prefix_aggregate(df: DataFrame, keys: list[str], order: list[Column], aggs:
 
     totals = d.groupBy(_PART).agg(*[_TOTAL[a.kind](v).alias(f"_scan_t_{a.name}")
                                    for a, v in zip(aggs, values)])
-    bucket_of = F.col(f"{_PART}.{b}") if keys else F.col(_PART)
-    earlier = (Window.partitionBy(*[F.col(f"{_PART}.{k}") for k in keys]) if keys else Window) \
-        .orderBy(bucket_of).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col(_PART).alias(_OPART),
-                            *[_TOTAL[a.kind](f"_scan_t_{a.name}").over(earlier).alias(f"_scan_o_{a.name}")
-                              for a in aggs])
+    if keys or not coarse:
+        bucket_of = F.col(f"{_PART}.{b}") if keys else F.col(_PART)
+        earlier = (Window.partitionBy(*[F.col(f"{_PART}.{k}") for k in keys]) if keys else Window) \
+            .orderBy(bucket_of).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(F.col(_PART).alias(_OPART),
+                                *[_TOTAL[a.kind](f"_scan_t_{a.name}").over(earlier).alias(f"_scan_o_{a.name}")
+                                  for a in aggs])
+    else:
+        # With no key, the bucket totals are one ordered sequence that grows
+        # with the input. They are scanned the same way, in groups of
+        # TOTALS_FANOUT buckets, so the one task that orders everything sees
+        # only the group totals: one row per TOTALS_FANOUT buckets.
+        t = totals.select(F.col(_PART).alias("_scan_b"),
+                          *[F.col(f"_scan_t_{a.name}") for a in aggs])
+        coarse_aggs = [Agg(f"_scan_o_{a.name}", "sum" if a.kind == "count" else a.kind,
+                           F.col(f"_scan_t_{a.name}")) for a in aggs]
+        offsets = prefix_aggregate(t, [], [F.col("_scan_b")], coarse_aggs,
+                                   F.floor(F.col("_scan_b") / F.lit(TOTALS_FANOUT)).cast("long"),
+                                   inclusive=False, coarse=False) \
+            .select(F.col("_scan_b").alias(_OPART), *[F.col(a.name) for a in coarse_aggs])
 
     joined = local.join(offsets, local[_PART] == offsets[_OPART], "left")
     return joined.select(

@@ -42,3 +42,19 @@ def test_stream_time_is_max_of_earlier_records(spark, times, width):
     for seq, st_ in got[["seq", "stream_time"]].itertuples(index=False):
         earlier = [t for s, t in rows[:len(times)] if s < seq]
         assert (pd.isna(st_) and not earlier) or st_ == max(earlier)
+
+
+def test_keyless_scan_over_many_bucket_groups(spark):
+    # one row per bucket and 10,000 buckets: the bucket totals span several groups
+    n = 10_000
+    pdf = pd.DataFrame({"seq": range(1, n + 1), "v": [(i * 7919) % 101 - 50 for i in range(n)]})
+    df = spark.createDataFrame(pdf, "seq long, v long").repartition(4)
+    got = prefix_aggregate(df, [], [F.col("seq")],
+                           [Agg("s", "sum", F.col("v")), Agg("m", "max", F.col("v")), Agg("c", "count", F.lit(1))],
+                           seq_bucket("seq", 1), inclusive=False).toPandas().sort_values("seq")
+    prev_sum = pdf["v"].cumsum().shift(1)
+    prev_max = pdf["v"].cummax().shift(1)
+    assert got["s"].isna().tolist() == prev_sum.isna().tolist()
+    assert got["s"].fillna(0).astype("int64").tolist() == prev_sum.fillna(0).astype("int64").tolist()
+    assert got["m"].fillna(0).astype("int64").tolist() == prev_max.fillna(0).astype("int64").tolist()
+    assert got["c"].tolist() == list(range(n))
