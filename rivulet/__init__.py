@@ -17,3 +17,13 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs inside tasks (user folds, pandas UDFs, the tokenizer
+# UDTF, stateful processors) is pickled by value, so executors need not have
+# this package installed; shipping it by reference would fail on any worker
+# whose path lacks it.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
