@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.functions.retail import reward_points
 from rivulet.plans.retail import masked_stream
+from rivulet.plans.text import word_counts
+from rivulet.streaming import epoch_state
 from rivulet.streaming.stateful import (merge_champions, merge_group_totals, regroup_deltas, running_sums,
                                         shot_progress, use_rocksdb)
 
@@ -65,6 +67,22 @@ def start_department_payroll(spark: SparkSession, changes: DataFrame, state: str
                        available_now)
 
 
+def start_word_count(spark: SparkSession, lines: DataFrame, sink: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Case-sensitive running word counts over text lines.
+
+    Spark's streaming aggregation keeps each word's count in the state store,
+    combining a batch's tokens per word before the shuffle. Every micro-batch
+    writes the words whose count changed to its own epoch folder under
+    ``sink``, so a retried batch overwrites the same output; the newest row
+    per word over all folders is the current count.
+    """
+    use_rocksdb(spark)
+    w = word_counts(lines).writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(lambda batch, epoch: epoch_state.write(batch, sink, epoch))
+    return (w.trigger(availableNow=True) if available_now else w).start()
+
+
 def start_log_copy(spark: SparkSession, log: DataFrame, sink: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Deliver a log's rows unchanged to a file sink; the sink's commit log makes
