@@ -39,9 +39,10 @@ def decode_purchases(log: DataFrame, payload: str = "payload") -> DataFrame:
 
     The decode runs in three layered projections so that each payload is
     parsed once and each field read once: parse, read every field's token
-    type and text, then judge. It ends in a one-row ``inline`` so that
-    filters on ``reason`` placed by callers stay above the decode instead of
-    being pushed into the scan, where they would repeat the parse per check.
+    type and text, then judge. It ends in a one-row ``inline`` of the decoded
+    fields so that filters on ``reason`` placed by callers stay above the
+    decode instead of being pushed into the scan, where they would repeat the
+    parse per check; filters on the log's own columns still reach the scan.
     """
     base = [c for c in log.columns if c != payload]
     p = F.col(payload)
@@ -101,9 +102,9 @@ def decode_purchases(log: DataFrame, payload: str = "payload") -> DataFrame:
     judged = read.select(*base, reason.alias("reason"), F.length(pc).cast("int").alias("payload_length"),
                          *[values[f].alias(f) for f in PURCHASE_FIELDS])
     ok = F.col("reason").isNull()
-    row = F.struct(*[F.col(c) for c in base], F.col("reason"), F.col("payload_length"),
+    row = F.struct(F.col("reason"), F.col("payload_length"),
                    *[F.when(ok, F.col(f)).alias(f) for f in PURCHASE_FIELDS])
-    return judged.select(F.inline(F.array(row)))
+    return judged.select(*base, F.inline(F.array(row)))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -29,3 +29,14 @@ def test_no_pairwise_join_or_python(spark, module, name):
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(traffic.count_by_key(spark, scale_dir("sf0.001")))
     assert "ReadSchema: struct<seq:bigint,remoteAddress:string>" in plan
+
+
+def test_decoded_purchases_keep_scan_filters_and_parse_once(spark):
+    from rivulet.sources.logs import read_log
+    from rivulet.sources.purchases import accepted, decode_purchases
+
+    log = read_log(spark, scale_dir("sf0.001"), "purchase_log")
+    plan = _plan(accepted(decode_purchases(log)).where("seq < 100"))
+    assert "PushedFilters: [IsNotNull(seq), LessThan(seq,100)]" in plan
+    # the filter on the decode's outcome stays above it: the payload is parsed in one place
+    assert plan.count("parseJson") == 1
