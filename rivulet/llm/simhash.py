@@ -115,7 +115,7 @@ def link_fingerprints(nodes: DataFrame) -> DataFrame:
     them: two are at most 2 bits apart exactly if they share such a value, and each is linked to
     the smallest node of each group. That takes 65 rows for a fingerprint, however large the bucket.
     """
-    keyed = nodes.mapInArrow(_with_keys, "node long, print long, key long")
+    keyed = nodes.select("node", "print").mapInArrow(_with_keys, "node long, print long, key long")
     counts = keyed.groupBy("key").count().where("count > 1")
     few = keyed.join(counts.where(F.col("count") <= PAIRED).select("key"), "key")
     pairs = (few.alias("x").join(few.select("key", F.col("node").alias("b"), F.col("print").alias("other")), "key")
