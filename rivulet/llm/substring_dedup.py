@@ -10,7 +10,7 @@ document with a smaller id. The work has three steps:
 3. Documents stream by in shards. The phrases confirmed for a shard are compiled into one
    Aho-Corasick automaton, which locates every occurrence.
 
-Marks are kept in a bit table of fixed size. When a corpus outgrows it, more phrases reach step 2,
+Marks are kept in a bit table of fixed size. When a corpus outgrows it, more phrases are counted,
 and the result stays the same. Null texts have no words; a null ``doc_id`` counts as the smallest
 id; rows with the same id never take text from each other.
 """
@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 from rivulet.llm.columns import free_name, known_id
 from rivulet.llm.quality_rules import BLANKS
 from rivulet.llm.words import Words, split_texts, windows
+from rivulet.session import new_work_dir
 
 PHRASE = 13
 PART = 5
-#: Bits of the table of repeated marks: 16 MB, whatever the corpus.
-MARK_BITS = 27
+#: Bits of a table of hashes: 16 MB, whatever the corpus.
+TABLE_BITS = 27
 
 
 def _phrases(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,28 +58,32 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(mark[new].view(np.int64))], names=["mark"])
 
 
-def _repeated_marks(docs: DataFrame) -> np.ndarray:
-    """A table of bits, set for marks that occur twice or more."""
-    marks = docs.select("text").mapInArrow(_marks, "mark long").groupBy("mark").count().where("count > 1")
-    place = F.shiftrightunsigned("mark", 64 - MARK_BITS)
-    tables = marks.select((place + 1).alias("place")).groupBy(
+def bit_table(hashes: DataFrame) -> np.ndarray:
+    """A table of fixed size with a bit set for each hash of the only column, by its upper bits."""
+    place = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - TABLE_BITS)
+    tables = hashes.select((place + 1).alias("place")).groupBy(
         F.expr("bitmap_bucket_number(place)").alias("bucket")).agg(
         F.expr("bitmap_construct_agg(bitmap_bit_position(place))").alias("bits"))
-    out = np.zeros((1 << MARK_BITS) // 8, dtype=np.uint8)
+    out = np.zeros((1 << TABLE_BITS) // 8, dtype=np.uint8)
     for bucket, bits in tables.collect():
         out[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(bits, dtype=np.uint8)
     return out
 
 
-def _candidates(table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _is_set(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    place = hashes >> np.uint64(64 - TABLE_BITS)
+    return table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
+def _candidates(marks, phrases=None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = table.value
         for batch in batches:
             ids = batch.column("id").to_numpy()
             for first, _, words in split_texts(batch.column("text")):
                 phrase, text, mark = _phrases(words)
-                place = mark >> np.uint64(64 - MARK_BITS)
-                may = (text >= 0) & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1)
+                may = (text >= 0) & _is_set(marks.value, mark)
+                if phrases is not None:
+                    may &= _is_set(phrases.value, phrase)
                 yield pa.RecordBatch.from_arrays([pa.array(phrase[may].view(np.int64)), pa.array(ids[first + text[may]])],
                                                  names=["phrase", "id"])
     return find
@@ -87,13 +92,23 @@ def _candidates(table) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 def later_phrases(docs: DataFrame) -> DataFrame:
     """``id, phrases``: for each document, the hashes of its phrases that a smaller id holds too.
 
-    ``docs`` has ``id`` and ``text``.
+    ``docs`` has ``id`` and ``text``. Most repeated phrases occur just twice, and their count
+    already names the later document. Only phrases of three places or more are looked for again.
     """
-    table = docs.sparkSession.sparkContext.broadcast(_repeated_marks(docs))
-    found = docs.select("id", "text").mapInArrow(_candidates(table), "phrase long, id long")
-    first = found.groupBy("phrase").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = found.join(first.select("phrase", "first"), "phrase").where("id > first")
-    return later.groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
+    spark, schema = docs.sparkSession, "phrase long, id long"
+    docs = docs.select("id", "text")
+    repeated = docs.select("text").mapInArrow(_marks, "mark long").groupBy("mark").count().where("count > 1")
+    marks = spark.sparkContext.broadcast(bit_table(repeated.select("mark")))
+    counted = docs.mapInArrow(_candidates(marks), schema).groupBy("phrase").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("places")).where("first < last")
+    path = new_work_dir(spark, "phrases") + "/counted"
+    counted.write.parquet(path)
+    counted = spark.read.parquet(path)
+    twice = counted.where("places = 2").select("phrase", F.col("last").alias("id"))
+    often = counted.where("places > 2").select("phrase", "first")
+    phrases = spark.sparkContext.broadcast(bit_table(often.select("phrase")))
+    again = docs.mapInArrow(_candidates(marks, phrases), schema).join(often, "phrase").where("id > first")
+    return twice.unionByName(again.select("phrase", "id")).groupBy("id").agg(F.collect_set("phrase").alias("phrases"))
 
 
 def covered_words(words: Words, wanted: list[np.ndarray]) -> np.ndarray:
