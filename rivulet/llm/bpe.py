@@ -28,7 +28,7 @@ from rivulet.llm.columns import free_name
 #: Characters of unbroken text that are encoded at once.
 PIECE = 4096
 #: Words longer than this are not remembered, and at most this many words are.
-LONG_WORD, MOST_WORDS = 64, 600_000
+LONG_WORD, MOST_WORDS = 64, 1_000_000
 #: Tokens in a row that must agree at a join.
 AGREE = 3
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -90,7 +90,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, keeps_blanks: bool, render: Callable[[list[int], Tokenizer], object],
-                 join: Callable[[Iterable], object]):
+                 join: Callable[[list], object]):
         store = worker_store(f"{path} {render.__qualname__}")
         if not store:
             store["tokenizer"] = Tokenizer.from_file(path)
@@ -113,16 +113,12 @@ class WordEncoder:
         """Make sure that all these words can be looked up."""
         if len(self.words) > MOST_WORDS:
             self.words.clear()
-        new = {w for w in words if w not in self.words and len(w) <= LONG_WORD}
-        whole: set[str] = set()
-        for word in new:
-            whole.update(self._parts(word))
-        whole = [w for w in whole if w not in self.words]
+        known = self.words
+        new = {w: self._parts(w) for w in words if w not in known and len(w) <= LONG_WORD}
+        whole = [w for w in {part for parts in new.values() for part in parts} if w not in known]
         encoded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
-        self.words.update((w, self.render(e.ids, self.tokenizer)) for w, e in zip(whole, encoded))
-        for word in new:
-            if word not in self.words:
-                self.words[word] = self.join([self.words[part] for part in self._parts(word)])
+        known.update(zip(whole, [self.render(e.ids, self.tokenizer) for e in encoded]))
+        known.update([(w, self.join([known[part] for part in parts])) for w, parts in new.items() if len(parts) > 1])
 
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:
@@ -142,9 +138,12 @@ class WordEncoder:
         size = 0
 
         def flush() -> Iterator[object]:
-            self.learn({w for words in held for w in words})
+            self.learn(set().union(*held))
             for words in held:
-                yield self.join(map(self.get, words))
+                try:
+                    yield self.join([self.words[w] for w in words])
+                except KeyError:  # it has a long word
+                    yield self.join([self.get(w) for w in words])
 
         for text in texts:
             held.append(self.split(text or ""))
@@ -164,7 +163,7 @@ def _as_text(ids: list[int], tokenizer: Tokenizer) -> tuple[str, str]:
     return " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
 
 
-def _join_text(words: Iterable[tuple[str, str]]) -> tuple[str, str]:
+def _join_text(words: list[tuple[str, str]]) -> tuple[str, str]:
     words = [w for w in words if w[0]]
     return " ".join([w[0] for w in words]), " ".join([w[1] for w in words])
 
