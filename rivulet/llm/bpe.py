@@ -28,7 +28,7 @@ from rivulet.llm.columns import free_name
 #: Characters of unbroken text that are encoded at once.
 PIECE = 4096
 #: Words longer than this are not remembered, and at most this many words are.
-LONG_WORD, MOST_WORDS = 64, 1_000_000
+LONG_WORD, MOST_WORDS = 64, 400_000
 #: Tokens in a row that must agree at a join.
 AGREE = 3
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -132,7 +132,7 @@ class WordEncoder:
         known = self.words.get(word)
         return known if known is not None else self.render(encode_unbroken(self.tokenizer, word), self.tokenizer)
 
-    def encode(self, texts: Iterable[str | None], most_words: int = 1_000_000) -> Iterator[object]:
+    def encode(self, texts: Iterable[str | None], most_words: int = 300_000) -> Iterator[object]:
         """The joined form of each text."""
         held: list[list[str]] = []
         size = 0
