@@ -39,5 +39,5 @@ def amount(price: Column, quantity: Column) -> Column:
 
 
 def reward_points(price: Column, quantity: Column) -> Column:
-    """Purchase total truncated toward zero, as a 64-bit whole number."""
-    return amount(price, quantity).cast("long")
+    """Purchase total truncated toward zero, as a 64-bit whole number; null where it exceeds 64 bits."""
+    return amount(price, quantity).try_cast("long")

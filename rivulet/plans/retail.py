@@ -16,7 +16,7 @@ from rivulet.functions.retail import amount, mask_card, mask_card_udf, reward_po
 from rivulet.operators.scan import Agg, prefix_aggregate, seq_bucket
 from rivulet.session import new_work_dir
 from rivulet.sources.keyed_store import read_store, write_batch
-from rivulet.sources.logs import log_path, read_log, read_log_stream
+from rivulet.sources.logs import log_glob, read_log, read_log_stream
 from rivulet.sources.purchases import PURCHASE_FIELDS, accepted, decode_purchases, rejected
 from rivulet.streaming.fan_out import output_counts, start_fan_out
 
@@ -174,7 +174,7 @@ def _purchases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_log_stream(spark, base_dir, "purchase_log", file_filter=log_path("", "purchase_log").lstrip("/"))
+    return read_log_stream(spark, log_glob(base_dir, "purchase_log"), "purchase_log")
 
 
 # ---- (spark, base_dir) entries -------------------------------------------------------

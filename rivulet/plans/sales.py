@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from rivulet.operators.scan import Agg, prefix_aggregate, seq_bucket
 from rivulet.operators.state import ordered_fold
 from rivulet.session import new_work_dir
-from rivulet.sources.logs import log_path, open_log_stream, read_log
+from rivulet.sources.logs import log_glob, open_log_stream, read_log
 
 
 def _sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,7 +156,7 @@ def sink_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
     w = new_work_dir(spark, "sink_roundtrip")
     for _ in range(2):
-        src = open_log_stream(spark, base_dir, "sales_log", file_filter=log_path("", "sales_log").lstrip("/"))
+        src = open_log_stream(spark, log_glob(base_dir, "sales_log"), "sales_log")
         start_log_copy(spark, src, w + "/sink", w + "/checkpoint").awaitTermination()
     return spark.read.parquet(w + "/sink")
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from rivulet.functions.text import java_concat, tokenize, tokens
 from rivulet.operators.scan import Agg, prefix_aggregate, seq_bucket
 from rivulet.session import new_work_dir
-from rivulet.sources.logs import log_path, read_log, read_log_stream
+from rivulet.sources.logs import log_glob, read_log, read_log_stream
 from rivulet.streaming.fan_out import output_counts, start_fan_out
 
 WORD = "relay"
@@ -231,7 +231,7 @@ def branch_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
     work = new_work_dir(spark, "fan_out")
-    source = read_log_stream(spark, base_dir, "text_lines", file_filter=log_path("", "text_lines").lstrip("/"))
+    source = read_log_stream(spark, log_glob(base_dir, "text_lines"), "text_lines")
     q = start_fan_out(source, TEXT_OUTPUTS, work + "/out", work + "/checkpoint")
     q.awaitTermination()
     return output_counts(spark, work + "/out", list(TEXT_OUTPUTS))

@@ -51,17 +51,23 @@ def read_log(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(log_path(base_dir, name))
 
 
+def log_glob(base_dir: str, name: str) -> str:
+    """A pattern that only the log's own file or folder matches.
+
+    A streamed file source reads folders; the pattern makes it take a log that is a single
+    file as well as one that is a folder of part files.
+    """
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_log_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
-                    max_bytes_per_trigger: str | None = None, file_filter: str | None = None) -> DataFrame:
+                    max_bytes_per_trigger: str | None = None) -> DataFrame:
     """Read a folder of log files as a stream with the log's declared schema.
 
     File sources start from the earliest file; every file present or added
-    later is read once, tracked by the query's checkpoint. ``file_filter`` is a
-    file-name glob for folders that hold other logs too.
+    later is read once, tracked by the query's checkpoint.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if max_bytes_per_trigger:
@@ -91,7 +97,7 @@ def write_kafka_log(df: DataFrame, servers: str, topic: str, checkpoint: str):
 
 
 def open_log_stream(spark: SparkSession, folder: str, name: str, start: str = "earliest",
-                    file_filter: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A log folder as a stream from a chosen start position.
 
     File sources read every file present at the first start (``earliest``);
@@ -100,5 +106,4 @@ def open_log_stream(spark: SparkSession, folder: str, name: str, start: str = "e
     """
     if start != "earliest":
         raise ValueError("file log streams start at the earliest file; use read_kafka_log for 'latest'")
-    return read_log_stream(spark, folder, name, max_files_per_trigger=max_files_per_trigger,
-                           file_filter=file_filter)
+    return read_log_stream(spark, folder, name, max_files_per_trigger=max_files_per_trigger)

@@ -67,7 +67,12 @@ def decode_purchases(log: DataFrame, payload: str = "payload") -> DataFrame:
         return t(f).isNull() | (t(f) == "VOID")
 
     pc = F.col("_p")
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<") & F.trim(pc).endswith("}")
+    # The parser stops after the first value. Text behind it breaks the payload as a list item or as a
+    # field, or makes the list longer; an object without inner braces needs no such test.
+    in_list, in_field = F.concat(F.lit("["), pc, F.lit("]")), F.concat(F.lit('{"v":'), pc, F.lit("}"))
+    whole = F.when(pc.rlike(r"^\s*\{[^{}]*\}\s*$"), True).otherwise(
+        (F.json_array_length(in_list) == 1) & F.try_parse_json(in_list).isNotNull() & F.try_parse_json(in_field).isNotNull())
+    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<") & whole
     checks = [F.size(F.array_except(F.col("_keys"), F.array(*[F.lit(f) for f in PURCHASE_FIELDS]))) == 0]
     checks += [absent(f) | (t(f) == "STRING") for f in ALL_STRING_FIELDS]
 

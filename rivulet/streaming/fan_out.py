@@ -10,6 +10,7 @@ written twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +45,7 @@ def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
 
 
 def output_counts(spark: SparkSession, out_root: str, names: list[str]) -> DataFrame:
-    """One row per output: its name and row count, read back from what was written."""
-    parts = [read_output(spark, out_root, n).select(F.lit(n).alias("output")) for n in names]
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p)
-    return allrows.groupBy("output").agg(F.count(F.lit(1)).alias("rows"))
+    """One row per output, empty ones too: its name and row count, read back from what was written."""
+    counts = [read_output(spark, out_root, n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("output"), "rows")
+              for n in names]
+    return reduce(DataFrame.unionByName, counts)
