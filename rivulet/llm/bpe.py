@@ -28,7 +28,7 @@ from rivulet.llm.columns import free_name
 #: Characters of unbroken text that are encoded at once.
 PIECE = 4096
 #: Words longer than this are not remembered, and at most this many words are.
-LONG_WORD, MOST_WORDS = 64, 400_000
+LONG_WORD, MOST_WORDS = 64, 250_000
 #: Tokens in a row that must agree at a join.
 AGREE = 3
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"

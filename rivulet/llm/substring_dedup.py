@@ -34,6 +34,8 @@ PHRASE = 13
 PART = 5
 #: Bits of a table of hashes: 16 MB, whatever the corpus.
 TABLE_BITS = 27
+#: Text whose phrases share an automaton. An automaton takes up to a few hundred times the memory of its text.
+SHARD_BYTES = 1 << 18
 
 
 def _phrases(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,7 +146,7 @@ def _cutter(text: str, phrases: str, counts: str) -> Callable[[Iterator[pa.Recor
         for batch in batches:
             texts, lists = batch.column(text), batch.column(phrases)
             out, numbers = [], []
-            for first, last, words in split_texts(texts):
+            for first, last, words in split_texts(texts, most_bytes=SHARD_BYTES):
                 own = [np.array(x or [], dtype=np.int64).view(np.uint64) for x in lists.slice(first, last - first).to_pylist()]
                 gone = covered_words(words, own)
                 ends = np.append(words.starts[1:], 0)  # a word goes with the blanks behind it

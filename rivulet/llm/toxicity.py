@@ -225,7 +225,7 @@ def score_texts(model: ToxicityModel):
             size = 0
 
             def flush() -> None:
-                if len(known) > 1_000_000:
+                if len(known) > 300_000:
                     known.clear()
                 new = [w for w in set().union(*[words for _, words in held_words]) if w not in known]
                 pieces = [(w, p) for w in new for p in _pieces(w)]
@@ -239,7 +239,7 @@ def score_texts(model: ToxicityModel):
             for i, text in enumerate(texts):
                 held_words.append((i, words_of(text)))
                 size += len(held_words[-1][1])
-                if size > 300_000:
+                if size > 100_000:
                     flush()
                     held_words, size = [], 0
             flush()
