@@ -116,8 +116,10 @@ class WordEncoder:
         known = self.words
         new = {w: self._parts(w) for w in words if w not in known and len(w) <= LONG_WORD}
         whole = [w for w in {part for parts in new.values() for part in parts} if w not in known]
-        encoded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
-        known.update(zip(whole, [self.render(e.ids, self.tokenizer) for e in encoded]))
+        for i in range(0, len(whole), 5000):  # the library's results take far more memory than the ids
+            part = whole[i : i + 5000]
+            encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update(zip(part, [self.render(e.ids, self.tokenizer) for e in encoded]))
         known.update([(w, self.join([known[part] for part in parts])) for w, parts in new.items() if len(parts) > 1])
 
     @staticmethod
@@ -182,11 +184,13 @@ def add_tokens(docs: DataFrame, path: str, ids: str, text: str = "text") -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(path, False, _as_bytes, b"".join)
         for batch in batches:
-            lists = [np.frombuffer(body, dtype="<i4") for body in encoder.encode(t.as_py() for t in batch.column(text))]
-            column = pa.ListArray.from_arrays(
-                pa.array(np.cumsum([0, *map(len, lists)]), pa.int32()),
-                pa.array(np.concatenate([np.zeros(0, dtype="<i4"), *lists]), pa.int32()))
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], column], names=[*kept, ids])
+            for at in range(0, len(batch), 500):
+                some = batch.slice(at, 500)
+                lists = [np.frombuffer(body, dtype="<i4") for body in encoder.encode(t.as_py() for t in some.column(text))]
+                column = pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *map(len, lists)]), pa.int32()),
+                    pa.array(np.concatenate([np.zeros(0, dtype="<i4"), *lists]), pa.int32()))
+                yield pa.RecordBatch.from_arrays([*[some.column(c) for c in kept], column], names=[*kept, ids])
 
     schema = docs.select(*[F.col(f"`{c}`") for c in kept], F.array().cast("array<int>").alias(ids)).schema
     return docs.mapInArrow(run, schema)
