@@ -27,8 +27,8 @@ from rivulet.llm.columns import free_name
 
 #: Characters of unbroken text that are encoded at once.
 PIECE = 4096
-#: Words longer than this are not remembered, and at most this many words are.
-LONG_WORD, MOST_WORDS = 64, 250_000
+#: Words longer than this are not remembered. When so many words are, those of the time before are forgotten.
+LONG_WORD, MOST_WORDS = 64, 150_000
 #: Tokens in a row that must agree at a join.
 AGREE = 3
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -96,8 +96,8 @@ class WordEncoder:
             store["tokenizer"] = Tokenizer.from_file(path)
             store["tokenizer"].no_truncation()
             store["tokenizer"].no_padding()
-            store["words"] = {}
-        self.tokenizer, self.words = store["tokenizer"], store["words"]
+            store["words"], store["older"] = {}, {}
+        self.tokenizer, self.words, self.older = store["tokenizer"], store["words"], store["older"]
         self.keeps_blanks, self.render, self.join = keeps_blanks, render, join
 
     def split(self, text: str) -> list[str]:
@@ -111,9 +111,13 @@ class WordEncoder:
 
     def learn(self, words: Iterable[str]) -> None:
         """Make sure that all these words can be looked up."""
-        if len(self.words) > MOST_WORDS:
-            self.words.clear()
-        known = self.words
+        known, older = self.words, self.older
+        if len(known) > MOST_WORDS:
+            older.clear()
+            older.update(known)
+            known.clear()
+        words = set(words)
+        known.update([(w, older[w]) for w in words & older.keys() if w not in known])
         new = {w: self._parts(w) for w in words if w not in known and len(w) <= LONG_WORD}
         whole = [w for w in {part for parts in new.values() for part in parts} if w not in known]
         for i in range(0, len(whole), 5000):  # the library's results take far more memory than the ids
