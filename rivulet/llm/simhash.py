@@ -148,7 +148,8 @@ def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     """
     id_, print_ = free_name(docs, "id"), free_name(docs, "print")
     marked = docs.withColumn(id_, known_id(key)).withColumn(print_, simhash(text))
-    groups = near_duplicates(marked.select(F.col(id_).alias("id"), F.col(print_).alias("print")))
+    checkpoint_root(docs.sparkSession)
+    groups = near_duplicates(marked.select(F.col(id_).alias("id"), F.col(print_).alias("print")).checkpoint())
     kept = groups.where("node = component").select(F.col("node").alias(id_), F.col("print").alias(print_))
     return marked.join(kept, [id_, print_], "leftsemi").dropDuplicates([id_, print_]).select(
         *[F.col(f"`{c}`") for c in docs.columns])
