@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm import bpe, decontamination, simhash, substring_dedup, toxicity
-from rivulet.llm.columns import free_name
+from rivulet.llm.columns import free_name, small_batches
 from rivulet.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that score 0.3 or more. The model learns from the labelled ``documents``."""
+    small_batches(spark)
     labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~toxicity.held_out())
     model = toxicity.train(spark.read.parquet(f"{base_dir}/documents.parquet"), labels)
     score = free_name(docs, "score")
@@ -25,11 +26,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    small_batches(spark)
     return simhash.one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds. ``n_chars`` follows the text that stays."""
+    small_batches(spark)
     counts = free_name(docs, "counts")
     cut = substring_dedup.cut_repeats(docs, counts)
     if "n_chars" in docs.columns:
@@ -40,11 +43,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that quote a benchmark item."""
+    small_batches(spark)
     return decontamination.without_quotes(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace the text by its token ids, in ``token_ids``."""
+    small_batches(spark)
     return bpe.add_tokens(docs, bpe.tokenizer_file("word_bpe_49k.json"), free_name(docs, "token_ids"))
 
 

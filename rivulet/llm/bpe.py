@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rivulet.llm.columns import free_name
+from rivulet.llm.columns import free_name, small_batches
 
 #: Characters of unbroken text that are encoded at once.
 PIECE = 4096
@@ -233,6 +233,7 @@ def round_trip(docs: DataFrame, path: str, key: str = "doc_id", text: str = "tex
 
 def document_tokens(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Number and digest of each document's token ids, and a digest of the text decoded from them."""
+    small_batches(spark)
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     done = round_trip(docs, path or tokenizer_file("word_bpe_49k.json"))
     blanks = F.length("ids") - F.length(F.translate("ids", " ", ""))

@@ -1,8 +1,8 @@
-"""Names and keys that hold for any input table."""
+"""Names, keys and batch sizes that hold for any input table."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Stands for a null document id inside a job, so that it joins and compares as the smallest id.
@@ -23,3 +23,8 @@ def known_id(column: str) -> Column:
 
 def plain_id(column: str) -> Column:
     return F.when(F.col(column) != NO_ID, F.col(column))
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python workers 1,000 rows at a time: both sides hold a whole batch, and texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
