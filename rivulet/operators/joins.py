@@ -55,13 +55,17 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_time: Column,
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                   left_time: Column, right_time: Column, within_ms: int,
-                  left_cols: dict[str, Column], right_cols: dict[str, Column]) -> DataFrame:
+                  left_cols: dict[str, Column], right_cols: dict[str, Column], how: str = "inner") -> DataFrame:
     """All pairs with equal keys whose times differ by at most ``within_ms`` (bounds included).
 
     Times are cut into buckets of ``within_ms``; a right row sits in one
     bucket and each left row is sent to the three buckets it can match. The
     equi-join on ``(key, bucket)`` spreads a busy key over its time range, and
     each pair is produced exactly once.
+
+    ``how`` may be ``left`` or ``full``, which keep rows without a partner. The join pads such a
+    left row once for each bucket, so it is a row without a partner if all three are padded. The
+    columns passed on must then tell the rows of a side apart.
     """
     lb = F.floor(F.unix_millis(left_time) / F.lit(within_ms)).cast("long")
     rb = F.floor(F.unix_millis(right_time) / F.lit(within_ms)).cast("long")
@@ -71,5 +75,10 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: Column, right_key
     rt = right.select(right_key.alias("_ij_rkey"), F.unix_millis(right_time).alias("_ij_rt"), rb.alias("_ij_rb"),
                       *[v.alias(k) for k, v in right_cols.items()])
     j = lt.join(rt, (lt["_ij_key"] == rt["_ij_rkey"]) & (lt["_ij_b"] == rt["_ij_rb"]) &
-                (F.abs(lt["_ij_lt"] - rt["_ij_rt"]) <= within_ms), "inner")
-    return j.select(F.col("_ij_key").alias("key"), *left_cols, *right_cols)
+                (F.abs(lt["_ij_lt"] - rt["_ij_rt"]) <= within_ms), how)
+    if how == "inner":
+        return j.select(F.col("_ij_key").alias("key"), *left_cols, *right_cols)
+    rows = j.select(F.coalesce("_ij_key", "_ij_rkey").alias("key"), *left_cols, *right_cols,
+                    F.col("_ij_rb").isNull().alias("_ij_padded"))
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_ij_n")).where(
+        ~F.col("_ij_padded") | (F.col("_ij_n") == 3)).drop("_ij_padded", "_ij_n")

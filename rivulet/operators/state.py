@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 
 def ordered_fold(df: DataFrame, keys: list[str], order: list[str], columns: list[str],
                  init: Callable[[], Any], step: Callable[[Any, dict], Any],
-                 finish: Callable[[Any], dict], out_schema: T.StructType,
-                 partitions: int | None = None) -> DataFrame:
+                 finish: Callable[[Any], dict], out_schema: T.StructType) -> DataFrame:
     """Fold each key's rows in ``order`` with ``step``; one output row per key.
 
     ``init()`` gives a key's first state, ``step(state, row)`` the next state
@@ -28,9 +27,8 @@ def ordered_fold(df: DataFrame, keys: list[str], order: list[str], columns: list
     beyond the keys. The step sees every row once, in order, whatever the
     input partitioning.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_rows = df.select(*keys, *order, *[c for c in columns if c not in keys + order]) \
-        .repartition(n, *keys).sortWithinPartitions(*keys, *order)
+        .repartition(*keys).sortWithinPartitions(*keys, *order)
     names = out_schema.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

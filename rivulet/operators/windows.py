@@ -9,7 +9,7 @@ or before the largest record time seen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.scan import TIME_BUCKET_MS, Agg, prefix_aggregate, time_bucket
@@ -59,8 +59,23 @@ def windowed_counts(df: DataFrame, keys: list[str], ts: str, size_ms: int, slide
     With ``grace_ms`` set, records late for a window (by ``stream_time``) are
     not counted in it and windows left with no counted record are omitted.
     Partial counts are combined before the shuffle on ``(key, window)``, so a
-    hot key is spread over its windows.
+    hot key is spread over its windows. Where windows overlap, records are first
+    counted by slide and number of windows that still take them, and only these
+    counts are copied to their windows.
     """
+    n = size_ms // slide_ms
+    if n > 1:
+        last = F.floor(F.unix_millis(F.col(ts)) / F.lit(slide_ms)) * F.lit(slide_ms)
+        open_windows = F.lit(n)
+        if grace_ms is not None:
+            left = last + F.lit(size_ms + grace_ms) - F.unix_millis(F.col(stream_time))
+            open_windows = F.coalesce(F.least(F.ceil(left / F.lit(slide_ms)), F.lit(n)), F.lit(n))
+        slices = df.groupBy(*keys, last.alias("_last"), open_windows.cast("int").alias("_open")).agg(
+            F.count(F.lit(1)).alias("_n")).where("_open > 0")
+        start = F.explode(F.transform(F.sequence(F.lit(0), F.col("_open") - 1), lambda i: F.col("_last") - i * slide_ms))
+        return slices.select(*keys, start.alias("_start"), "_n").groupBy(
+            *keys, F.timestamp_millis("_start").alias("window_start"),
+            F.timestamp_millis(F.col("_start") + size_ms).alias("window_end")).agg(F.sum("_n").alias(out))
     w = hopping_windows(df, ts, size_ms, slide_ms)
     if grace_ms is not None:
         w = w.where(counted(F.col("window_end"), F.col(stream_time), grace_ms))
@@ -107,13 +122,20 @@ def sliding_counts(df: DataFrame, keys: list[str], ts: str, size_ms: int,
 def session_counts(df: DataFrame, keys: list[str], ts: str, gap_ms: int, out: str = "count") -> DataFrame:
     """Sessions per key: maximal runs of records at most ``gap`` apart by time.
 
-    Uses Spark's ``session_window``; sessions are merged within each input
-    partition before the shuffle, so a busy key is reduced to its partial
-    sessions before it reaches one task. Bounds are the first and last record
-    times of the session.
+    Each hour of a key is cut into sessions on its own, so a busy key is spread over many tasks.
+    What then meets in one task is at most a session for each ``gap`` of time, however many
+    records there are; sessions that go on in the next hour are joined there. Bounds are the first
+    and last record times of the session.
     """
     # session_window(ts, gap) merges records whose [t, t + gap) windows overlap or touch,
     # i.e. records at most gap apart; the reported bounds are the record times.
-    w = df.groupBy(*keys, F.session_window(F.col(ts), f"{gap_ms} milliseconds").alias("_s")).agg(
+    hour = F.floor(F.unix_millis(F.col(ts)) / F.lit(3_600_000))
+    parts = df.groupBy(*keys, hour.alias("_hour"), F.session_window(F.col(ts), f"{gap_ms} milliseconds").alias("_s")).agg(
         F.min(ts).alias("session_start"), F.max(ts).alias("session_end"), F.count(F.lit(1)).alias(out))
-    return w.drop("_s")
+    in_time = Window.partitionBy(*keys).orderBy("session_start")
+    silence = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_time))
+    numbered = parts.withColumn("_new", F.when(silence <= gap_ms * 1000, 0).otherwise(1)).withColumn(
+        "_session", F.sum("_new").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*keys, "_session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum(out).alias(out)).drop("_session")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,14 +178,26 @@ def _stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_log_stream(spark, log_glob(base_dir, "purchase_log"), "purchase_log")
 
 
+def ingest(log: DataFrame, out: str) -> None:
+    """Decode the log once and write the tables ``purchases`` and ``rejects`` to the folder ``out``."""
+    decoded = decode_purchases(log).persist(StorageLevel.DISK_ONLY)
+    accepted(decoded).write.parquet(f"{out}/purchases")
+    rejected(decoded).write.parquet(f"{out}/rejects")
+    decoded.unpersist()
+
+
 # ---- (spark, base_dir) entries -------------------------------------------------------
 
 def ingest_json(spark: SparkSession, base_dir: str) -> DataFrame:
-    return accepted(decode_purchases(_log(spark, base_dir)))
+    out = new_work_dir(spark, "ingest_json")
+    ingest(_log(spark, base_dir), out)
+    return spark.read.parquet(f"{out}/purchases")
 
 
 def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rejected(decode_purchases(_log(spark, base_dir)))
+    out = new_work_dir(spark, "ingest_rejects")
+    ingest(_log(spark, base_dir), out)
+    return spark.read.parquet(f"{out}/rejects")
 
 
 def retail_masked(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,42 +27,17 @@ def _with_key(log: DataFrame) -> DataFrame:
     return log.where(F.col("line").isNotNull()).withColumn("key", first_field(F.col("line")))
 
 
-def interval_pairs(names: DataFrame, addresses: DataFrame, within_ms: int = WITHIN_MS) -> DataFrame:
-    """Name and address rows of one user (key before the first ',') logged within ``within_ms``."""
+def interval_pairs(names: DataFrame, addresses: DataFrame, within_ms: int = WITHIN_MS, how: str = "inner") -> DataFrame:
+    """Name and address rows of one user (key before the first ',') logged within ``within_ms``.
+
+    ``how`` may be ``left`` or ``full``: rows that never match are then kept, padded with 'null'.
+    """
     n, a = _with_key(names), _with_key(addresses)
     pairs = interval_join(n, a, F.col("key"), F.col("key"), F.col("ts"), F.col("ts"), within_ms,
                           {"left_seq": F.col("seq"), "_l_line": F.col("line")},
-                          {"right_seq": F.col("seq"), "_r_line": F.col("line")})
-    return pairs.select("left_seq", "right_seq", "key",
-                        F.concat(F.col("_l_line"), F.lit("----"), F.col("_r_line")).alias("value"))
-
-
-def _unmatched_left(names: DataFrame, pairs: DataFrame) -> DataFrame:
-    n = _with_key(names)
-    matched = pairs.select(F.col("left_seq").alias("seq")).distinct()
-    return n.join(matched, "seq", "left_anti").select(
-        F.col("seq").alias("left_seq"), F.lit(None).cast("long").alias("right_seq"), "key",
-        F.concat(F.col("line"), F.lit("----null")).alias("value"))
-
-
-def _unmatched_right(addresses: DataFrame, pairs: DataFrame) -> DataFrame:
-    a = _with_key(addresses)
-    matched = pairs.select(F.col("right_seq").alias("seq")).distinct()
-    return a.join(matched, "seq", "left_anti").select(
-        F.lit(None).cast("long").alias("left_seq"), F.col("seq").alias("right_seq"), "key",
-        F.concat(F.lit("null----"), F.col("line")).alias("value"))
-
-
-def interval_left(names: DataFrame, addresses: DataFrame, within_ms: int = WITHIN_MS) -> DataFrame:
-    """Interval pairs plus each name row that never matches, padded with 'null'."""
-    p = interval_pairs(names, addresses, within_ms)
-    return p.unionByName(_unmatched_left(names, p))
-
-
-def interval_full(names: DataFrame, addresses: DataFrame, within_ms: int = WITHIN_MS) -> DataFrame:
-    """Interval pairs plus unmatched rows of both sides."""
-    p = interval_pairs(names, addresses, within_ms)
-    return p.unionByName(_unmatched_left(names, p)).unionByName(_unmatched_right(addresses, p))
+                          {"right_seq": F.col("seq"), "_r_line": F.col("line")}, how)
+    text = [F.coalesce(F.col(c), F.lit("null")) for c in ("_l_line", "_r_line")]
+    return pairs.select("left_seq", "right_seq", "key", F.concat(text[0], F.lit("----"), text[1]).alias("value"))
 
 
 def names_with_address(names: DataFrame, addresses: DataFrame, keep_unmatched: bool) -> DataFrame:
@@ -148,11 +123,11 @@ def join_interval_inner(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def join_interval_left(spark: SparkSession, base_dir: str) -> DataFrame:
-    return interval_left(*_logs(spark, base_dir))
+    return interval_pairs(*_logs(spark, base_dir), how="left")
 
 
 def join_interval_full(spark: SparkSession, base_dir: str) -> DataFrame:
-    return interval_full(*_logs(spark, base_dir))
+    return interval_pairs(*_logs(spark, base_dir), how="full")
 
 
 def join_asof_inner(spark: SparkSession, base_dir: str) -> DataFrame:

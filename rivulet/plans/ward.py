@@ -34,9 +34,8 @@ def beat_windows_tumbling(beats: DataFrame, size_ms: int = MINUTE_MS) -> DataFra
 
 def beat_windows_hopping(beats: DataFrame, size_ms: int = MINUTE_MS, slide_ms: int = 10_000) -> DataFrame:
     """Beats per patient and hopping window (each beat lies in size/slide windows)."""
-    w = hopping_windows(beats.where(F.col("patient_id").isNotNull()), "ts", size_ms, slide_ms)
-    return w.groupBy("patient_id", "window_start", "window_end").agg(
-        F.count_distinct("seq").alias("beats"))
+    b = distinct_records(beats).where(F.col("patient_id").isNotNull())
+    return windowed_counts(b, ["patient_id"], "ts", size_ms, slide_ms, out="beats")
 
 
 def beat_windows_sliding(beats: DataFrame, size_ms: int = MINUTE_MS) -> DataFrame:

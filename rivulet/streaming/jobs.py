@@ -37,6 +37,13 @@ def start_game_progress(spark: SparkSession, shots: DataFrame, sink: str, checkp
     return _to_files(shot_progress(shots), sink, checkpoint, available_now)
 
 
+def start_state_machine(spark: SparkSession, shots: DataFrame, sink: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """The shooting game's state after every change of a player, appended to ``sink``."""
+    use_rocksdb(spark)
+    return _to_files(shot_progress(shots, min_best=None), sink, checkpoint, available_now)
+
+
 def start_loyalty_points(spark: SparkSession, purchase_log: DataFrame, sink: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Rewards with per-customer running point totals, decoded and masked on the way in."""

@@ -64,13 +64,16 @@ class RunningSum(StatefulProcessor):
 
 
 class ShotMachine(StatefulProcessor):
-    """The shooting game's per-player state; emits progress rows with best >= ``min_best``."""
+    """The shooting game's per-player state; emits progress rows with best >= ``min_best``.
+
+    With ``min_best`` None it emits a row for every change, deletes included.
+    """
 
     STATE = T.StructType([T.StructField("count", T.LongType()), T.StructField("best", T.IntegerType()),
                           T.StructField("last", T.IntegerType()), T.StructField("status", T.StringType()),
                           T.StructField("name", T.StringType())])
 
-    def __init__(self, max_shots: int = 10, min_best: int = 8):
+    def __init__(self, max_shots: int = 10, min_best: int | None = 8):
         self.max_shots, self.min_best = max_shots, min_best
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -82,6 +85,8 @@ class ShotMachine(StatefulProcessor):
         out = []
         for seq, deleted, name, score in zip(pdf["seq"], pdf["deleted"], pdf["playerName"], pdf["score"]):
             if deleted:
+                if self.min_best is None:
+                    out.append((int(seq), key[0], key[0], -1, -1, -1, "FINISHED"))
                 continue
             score = int(_none(score) or 0)
             if st is None:
@@ -91,7 +96,7 @@ class ShotMachine(StatefulProcessor):
                     st = (st[0], st[1], st[2], "FINISHED", st[4])
                 else:
                     st = (st[0] + 1, max(st[1], score), score, "PROGRESS", st[4])
-            if st[3] == "PROGRESS" and st[1] >= self.min_best:
+            if self.min_best is None or (st[3] == "PROGRESS" and st[1] >= self.min_best):
                 out.append((int(seq), key[0], st[4], st[0], st[1], st[2], st[3]))
         if st is not None:
             self.state.update(st)
@@ -140,14 +145,14 @@ def running_sums(rows: DataFrame, key: str, value: str, out: str, carry: list[st
                                                         "Append", "None")
 
 
-def shot_progress(shots: DataFrame) -> DataFrame:
-    """Streaming game progress rows from a shot changelog stream."""
+def shot_progress(shots: DataFrame, min_best: int | None = 8) -> DataFrame:
+    """Streaming game progress rows from a shot changelog stream; a row for every change if ``min_best`` is None."""
     s = shots.where(F.col("player").isNotNull()).select(
         "seq", "player", F.col("value").isNull().alias("deleted"), F.col("value.playerName").alias("playerName"),
         F.col("value.score").alias("score"))
     schema = ("seq long, player string, playerName string, count long, bestScore int, lastScore int, "
               "status string")
-    return s.groupBy("player").transformWithStateInPandas(ShotMachine(), schema, "Append", "None")
+    return s.groupBy("player").transformWithStateInPandas(ShotMachine(min_best=min_best), schema, "Append", "None")
 
 
 def regroup_deltas(changes: DataFrame) -> DataFrame:

@@ -183,8 +183,8 @@ def test_interval_join_bounds(spark):
     names = log(spark, "name_log", [(1, at(0), "a", "a,x"), (2, at(0), "b", "b,y")])
     addrs = log(spark, "address_log", [(1, at(60_000), "a", "a,US"), (2, at(61_000), "b", "b,DE")])
     assert collect(users.interval_pairs(names, addrs), "left_seq", "right_seq") == [(1, 1)]
-    assert collect(users.interval_left(names, addrs), "value") == [("a,x----a,US",), ("b,y----null",)]
-    assert len(collect(users.interval_full(names, addrs), "value")) == 3
+    assert collect(users.interval_pairs(names, addrs, how="left"), "value") == [("a,x----a,US",), ("b,y----null",)]
+    assert len(collect(users.interval_pairs(names, addrs, how="full"), "value")) == 3
 
 
 def test_asof_join_follows_table_versions(spark):

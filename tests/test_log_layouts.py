@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from rivulet.functions.retail import reward_points
 from rivulet.plans import retail, sales, text
 from rivulet.sources.logs import SCHEMAS
+from rivulet.operators.windows import session_counts
 from rivulet.sources.purchases import decode_purchases
+from rivulet.sources.versioned_table import merge_changes, read_table
 from rivulet.streaming.windows import SessionCounter, WindowedCounter
 from tests.conftest import scale_dir
 
@@ -69,3 +71,24 @@ def test_copies_in_a_later_batch_and_batches_that_leave_nothing_open(spark, tmp_
     job(_requests(spark, (5, 0)).withColumn("remoteAddress", F.lit(None).cast("string")), 4)
     rows = spark.read.parquet(out).collect()
     assert [r["n" if kind == "windows" else "requests"] for r in rows] == [3]
+
+
+def test_sessions_go_on_across_hours(spark):
+    times = [(12, 58, 30), (12, 59, 30), (13, 0, 30), (13, 1, 31), (15, 0, 0)]  # gaps of exactly 60 s, then 61 s
+    rows = spark.createDataFrame([("a", datetime(2024, 5, 6, *t)) for t in times], "k string, ts timestamp")
+    got = session_counts(rows, ["k"], "ts", 60_000).orderBy("session_start").collect()
+    assert [(r["session_start"].hour, r["session_end"].hour, r["count"]) for r in got] == [(12, 13, 3), (13, 13, 1), (15, 15, 1)]
+
+
+def test_a_repeated_batch_does_not_bring_back_a_deleted_key(spark, tmp_path):
+    batch = lambda seq, deleted: spark.createDataFrame([("a", seq, deleted, 5)], "k string, seq long, deleted boolean, v int")
+    for changes in (batch(1, False), batch(2, True), batch(1, False)):
+        merge_changes(spark, f"{tmp_path}/table", changes, "k", ["v"])
+    assert read_table(spark, f"{tmp_path}/table").count() == 0
+
+
+def test_the_ingest_writes_both_tables(spark, tmp_path):
+    rows = [(1, NOON, None, '{"zipCode":"1"}'), (2, NOON, None, "[]"), (3, NOON, None, None)]
+    retail.ingest(spark.createDataFrame(rows, SCHEMAS["purchase_log"]), f"{tmp_path}/out")
+    seqs = lambda table: sorted(r["seq"] for r in spark.read.parquet(f"{tmp_path}/out/{table}").collect())
+    assert (seqs("purchases"), seqs("rejects")) == ([1], [2, 3])
