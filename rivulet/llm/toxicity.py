@@ -12,9 +12,8 @@ empty and wordless texts score as one with no toxic word.
 
 from __future__ import annotations
 
-import heapq
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,6 +27,9 @@ DECAY = 0.6
 SPAN = 6  # characters that a subsequence may stretch over
 HASH_BITS = 18
 LONGEST = 24  # longer words are read in pieces that overlap by half
+RUNS = range(4, 9)  # lengths of the parts by which guilty words are found
+SLOT_BITS = 24
+PURE = 0.95  # toxic texts among those with a telling word or part
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SPELLED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 _STEPS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
@@ -126,45 +128,67 @@ def _train_machine(words: list[str], toxic: np.ndarray, landmarks: list[str], pe
     return ToxicityModel(table, float(w[-1]), 1.0, 0.0)
 
 
-def _parts(word: str) -> set[str]:
-    return {word[i : i + 4] for i in range(max(1, len(word) - 3))}
+def _runs(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length in ``RUNS``, the runs of characters within framed words: the place of the run's word and its hash."""
+    framed = [f"\x02{w}\x03" for w in words]
+    chars = np.frombuffer("".join(framed).encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
+    word, h = np.repeat(np.arange(len(framed)), [len(w) for w in framed]), chars
+    for n in range(2, min(RUNS[-1], len(chars)) + 1):
+        h = (h[:-1] ^ (h[:-1] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + chars[n - 1 :]
+        if n in RUNS:
+            inside = word[: len(h)] == word[n - 1 :]
+            yield word[: len(h)][inside], (h[inside] * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def find_causes(suspects: list[list[str]], clean: Iterable[str]) -> list[str]:
-    """Parts of words that are in no clean word and explain the toxic texts.
+def _evidence(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
+    """How much likelier counts of texts are if toxic ones have a share of their own, in logarithms; 0 if it is under ``PURE``."""
+    own = toxic / np.maximum(1, toxic + clean)
+    gain = toxic * np.log(np.maximum(own, share) / share) + clean * np.log(np.maximum(1 - own, 1e-9) / (1 - share))
+    return np.where(own >= PURE, gain, 0.0)
 
-    Parts that one text in 50 has are causes. So are further ones, each in the most texts that no
-    earlier cause explains. Of texts that share most of their words only the first counts.
+
+def find_guilty(bags: list[list[str]], marks: np.ndarray) -> set[str]:
+    """Words that are found in toxic texts much more often than in clean ones, or have a part that is.
+
+    Parts are runs of 4 to 8 characters, with the word's ends as characters. They are counted in words
+    that aren't guilty as a whole, so that ``ousting`` does not answer for ``disgusting``. A few clean
+    texts may have guilty words too. Of toxic texts that share most of the words no
+    clean text has, only the first counts.
     """
-    harmless = {p for w in clean for p in _parts(w)}
+    clean = {w for bag, toxic in zip(bags, marks) if not toxic for w in bag}
     seen: set[str] = set()
-    own_texts = []
-    for bag in suspects:
-        if 2 * sum(w in seen for w in bag) <= len(bag):
-            own_texts.append(bag)
-        seen.update(bag)
-    suspects = own_texts
-    texts: dict[str, set[int]] = defaultdict(set)
-    for i, bag in enumerate(suspects):
-        for part in {p for w in bag for p in _parts(w)} - harmless:
-            texts[part].add(i)
-    queue = [(-len(own), part) for part, own in texts.items() if len(own) > 1]
-    heapq.heapify(queue)
-    causes = [part for part, own in texts.items() if len(own) >= max(3, len(suspects) / 50)]
-    explained = {i for part in causes for i in texts[part]}
-    least = max(2, len(suspects) // 300)
-    while queue:
-        _, part = heapq.heappop(queue)
-        gain = len(texts[part] - explained)
-        if queue and gain < -queue[0][0]:  # its count is out of date
-            if gain >= least:
-                heapq.heappush(queue, (-gain, part))
-        elif gain < least:
-            break
-        else:
-            causes.append(part)
-            explained |= texts[part]
-    return causes
+    counted = []
+    for bag, toxic in zip(bags, marks):
+        own = [w for w in bag if w not in clean] if toxic else []
+        if len(own) < 10 or 2 * sum(w in seen for w in own) <= len(own):  # a few words in common can be insults
+            counted.append((bag, int(toxic)))
+        seen.update(own)
+    n_toxic = sum(toxic for _, toxic in counted)
+    share = n_toxic / len(counted)
+
+    whole = (Counter(), Counter())
+    for bag, toxic in counted:
+        whole[toxic].update(bag)
+    words = list(whole[1])
+    of_words = _evidence(np.array([whole[1][w] for w in words]), np.array([whole[0][w] for w in words]), share)
+    least = min(np.log(30 * max(1, n_toxic)), of_words.max(initial=0.0))
+    if least <= 0:
+        return set()
+    guilty = {w for w, gain in zip(words, of_words) if gain >= least}
+
+    slots = np.zeros((2, 1 << SLOT_BITS), dtype=np.int32)
+    for bag, toxic in counted:
+        for _, h in _runs([w for w in bag if w not in guilty]):
+            slots[toxic, h] += 1
+    used = np.flatnonzero(slots[1])
+    telling = np.zeros(1 << SLOT_BITS, dtype=bool)
+    telling[used[_evidence(slots[1, used].astype(float), slots[0, used].astype(float), share) >= least]] = True
+    others = [w for w in words if whole[1][w] > whole[0][w]]
+    for at in range(0, len(others), 10_000):
+        some = others[at : at + 10_000]
+        for word, h in _runs(some):
+            guilty.update(some[i] for i in np.unique(word[telling[h]]))
+    return guilty
 
 
 def fit(texts: Iterable[str | None], labels: Iterable[int], landmarks: int = 300, rounds: int = 3, seed: int = 7) -> ToxicityModel:
@@ -173,11 +197,10 @@ def fit(texts: Iterable[str | None], labels: Iterable[int], landmarks: int = 300
     marks = np.array(list(labels), dtype=bool)
     if marks.all() or not marks.any():
         return ToxicityModel(np.zeros(1 << HASH_BITS), 0.0, 0.0, 40.0 if len(marks) and marks.all() else -40.0)
-    clean = {w for bag, toxic in zip(bags, marks) if not toxic for w in bag}
-    suspects = [[w for w in bag if w not in clean] for bag, toxic in zip(bags, marks) if toxic]
-    causes = set(find_causes(suspects, clean))
-    guilty = Counter(w for bag in suspects for w in bag if causes & _parts(w)) or Counter(w for bag in suspects for w in bag)
-    harmless = sorted(clean | {w for bag in suspects for w in bag if w not in guilty})
+    suspects = Counter(w for bag, toxic in zip(bags, marks) if toxic for w in bag)
+    found = find_guilty(bags, marks) or set(suspects)
+    guilty = Counter({w: n for w, n in suspects.items() if w in found})
+    harmless = sorted({w for bag in bags for w in bag} - found)
 
     order = np.random.default_rng(seed).permutation(len(harmless))
     positives = [w for w, _ in guilty.most_common(4000)]

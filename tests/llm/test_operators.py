@@ -147,6 +147,17 @@ def test_toxic_words_are_learned_and_tolerate_inserted_characters():
     assert bad > 0.5 and good < -0.5 and inserted > good
 
 
+def test_toxic_words_may_be_made_of_parts_of_clean_words():
+    draw = random.Random(2)
+    clean = [" ".join("".join(draw.choice(["ta", "ri", "no", "se", "lu"]) for _ in range(3)) for _ in range(30)) for _ in range(400)]
+    insults = {0: " grumpkin", 4: " talutari"}  # made up for the test
+    texts = [t + insults.get(i % 8, "") + f" {i}" for i, t in enumerate(clean)]
+    assert all(any("talutari"[k : k + 4] in t for t in clean) for k in range(5))
+    model = toxicity.fit(texts, [i % 4 == 0 for i in range(400)])
+    plain, built, good = model.margins(["grumpkin", "talutari", "tarino"])
+    assert plain > 0.5 and built > 0.5 and good < -0.5
+
+
 def test_quality_needs_no_negative_labels():
     draw = np.random.default_rng(1)
     good, bad = draw.normal(0.02, 0.01, (800, 7)), draw.normal(0.4, 0.05, (200, 7))
