@@ -129,16 +129,26 @@ def link_fingerprints(nodes: DataFrame) -> DataFrame:
     return pairs.unionByName(stars).distinct()
 
 
+def _grouped(prints: DataFrame) -> DataFrame:
+    """Each distinct fingerprint, the smallest id that has it and its group: ``print, id, group``.
+
+    Fingerprints are the nodes of the graph. Ids may be null or shared by different texts.
+    """
+    nodes = prints.groupBy("print").agg(F.min("id").alias("id"))
+    groups = components(link_fingerprints(nodes.select(F.col("print").alias("node"), "print")))
+    return nodes.join(groups.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "id", F.coalesce("component", "print").alias("group"))
+
+
 def near_duplicates(prints: DataFrame) -> DataFrame:
-    """Group fingerprints: ``print, node, component``.
+    """Group fingerprints: ``print, component``.
 
-    ``prints`` has the long columns ``id`` and ``print``, a row for each document. ``node`` is the
-    smallest id with the fingerprint and ``component`` the smallest id that links reach from it.
+    ``prints`` has the long columns ``id`` and ``print``, a row for each document. ``component`` is
+    the smallest id of all documents that links reach from the fingerprint.
     Equal fingerprints are merged before anything is compared.
     """
-    nodes = prints.groupBy("print").agg(F.min("id").alias("node"))
-    grouped = components(link_fingerprints(nodes))
-    return nodes.join(grouped, "node", "left").select("print", "node", F.coalesce("component", "node").alias("component"))
+    grouped = _grouped(prints)
+    return grouped.join(grouped.groupBy("group").agg(F.min("id").alias("component")), "group").select("print", "component")
 
 
 def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -149,8 +159,9 @@ def one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     id_, print_ = free_name(docs, "id"), free_name(docs, "print")
     marked = docs.withColumn(id_, known_id(key)).withColumn(print_, simhash(text))
     checkpoint_root(docs.sparkSession)
-    groups = near_duplicates(marked.select(F.col(id_).alias("id"), F.col(print_).alias("print")).checkpoint())
-    kept = groups.where("node = component").select(F.col("node").alias(id_), F.col("print").alias(print_))
+    groups = _grouped(marked.select(F.col(id_).alias("id"), F.col(print_).alias("print")).checkpoint())
+    kept = groups.groupBy("group").agg(F.min(F.struct("id", "print")).alias("first")).select(
+        F.col("first.id").alias(id_), F.col("first.print").alias(print_))
     return marked.join(kept, [id_, print_], "leftsemi").dropDuplicates([id_, print_]).select(
         *[F.col(f"`{c}`") for c in docs.columns])
 

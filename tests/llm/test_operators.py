@@ -110,6 +110,16 @@ def test_fingerprints_link_at_two_bits(spark, monkeypatch, paired):
     assert got == {v: group[i] for i, v in nodes}
 
 
+def test_near_copies_are_found_whatever_their_ids(spark):
+    def pair(word):
+        text = " ".join(f"{word}{i}" for i in range(3000))
+        return text, next(t for i in range(300) if 0 < (simhash.fingerprint(t := f"{text} {i}") ^ simhash.fingerprint(text)).bit_count() <= 2)
+    (a, near_a), (b, near_b), other = pair("amber"), pair("basil"), "a text of its own that shares an id"
+    docs = spark.createDataFrame([(None, a), (None, near_a), (1, b), (2, near_b), (2, other)], "doc_id long, text string")
+    kept = [r.text for r in simhash.one_of_each(docs).collect()]
+    assert len(kept) == 3 and {b, other} < set(kept) and set(kept) & {a, near_a}
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_unbroken_text_encodes_as_a_whole(name):
     tokenizer, draw = Tokenizer.from_file(bpe.tokenizer_file(name)), random.Random(1)
