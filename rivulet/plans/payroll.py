@@ -7,12 +7,13 @@ departments, birthdays, exits (null value) and rehires. ``title`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.days import local_day, local_day_bounds
 from rivulet.operators.changelog import (change_rows, filter_table, map_table_values, regroup_deltas,
                                          snapshot)
-from rivulet.operators.scan import Agg, prefix_aggregate, seq_bucket
+from rivulet.operators.scan import TIME_BUCKET_MS, Agg, prefix_aggregate, seq_bucket, time_bucket
 from rivulet.session import new_work_dir
 from rivulet.sources.logs import read_log
 from rivulet.sources.versioned_table import merge_changes, read_table
@@ -21,6 +22,7 @@ FIELDS = ["empNo", "name", "department", "age", "salary", "title", "totalSalary"
 CHANGE_FIELDS = ["department", "age", "salary", "title"]
 DATA_AND_CLOUD = "Data&Cloud"
 MAX_AGE = 65
+ZONE = "+02:00"
 
 
 def title_of(salary):
@@ -105,8 +107,64 @@ def materialize(spark: SparkSession, changes: DataFrame, table: str, batches: in
     return read_table(spark, table)
 
 
+def employee_versions(log: DataFrame) -> DataFrame:
+    """What held when: each employee's values from ``valid_from`` until before ``valid_to`` (null: to this day), deletes included.
+
+    At any time the row with the largest ``seq`` of those logged up to then counts. So a late row holds
+    from its own time on, unless a newer row was there already. Versions equal to the one before are
+    merged with it. All neighbours are found by prefix scans over time.
+    """
+    row = F.struct(F.col("value").isNull().alias("deleted"), *[F.col(f"value.{f}").alias(f) for f in FIELDS])
+    order, bucket = [F.col("ts"), F.col("seq")], time_bucket("ts", TIME_BUCKET_MS)
+    changes = log.where(F.col("emp_no").isNotNull()).select("emp_no", "seq", "ts", row.alias("row"))
+    newest = prefix_aggregate(changes, ["emp_no"], order, [Agg("newest", "max", F.col("seq"))], bucket, inclusive=False)
+    held = newest.where(F.col("newest").isNull() | (F.col("seq") > F.col("newest"))).groupBy("emp_no", "ts").agg(
+        F.max("seq").alias("seq"), F.max_by("row", "seq").alias("row"))
+    before = prefix_aggregate(held, ["emp_no"], order, [Agg("before", "max", F.struct("ts", "seq", "row"))], bucket, inclusive=False)
+    starts = before.where(F.col("before").isNull() | ~F.col("row").eqNullSafe(F.col("before.row"))).select("emp_no", "ts", "seq", "row")
+    ended = prefix_aggregate(starts, ["emp_no"], [c.desc() for c in order], [Agg("valid_to", "min", F.col("ts"))], -bucket, inclusive=False)
+    return ended.select("emp_no", F.col("ts").alias("valid_from"), "valid_to", "row.*")
+
+
+def payroll_days(log: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Salary total and headcount of each department at the end of every local day, days without changes included.
+
+    A version counts from the day it begins in to the day before the one it ends in. Departments are
+    listed from the day that first names them. Salaries are summed as decimals, so that what an
+    employee brought leaves with them to the last digit.
+    """
+    rows = log.where(F.col("emp_no").isNotNull())
+    versions = employee_versions(log).where(~F.col("deleted") & F.col("department").isNotNull())
+    salary = F.coalesce(F.col("salary").try_cast("decimal(38,9)"), F.lit(0).cast("decimal(38,9)"))
+    moves = versions.select("department", F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), local_day(F.col("valid_from"), zone).alias("local_day"), salary.alias("salary")),
+        F.struct(F.lit(-1).alias("sign"), local_day(F.col("valid_to"), zone).alias("local_day"), (-salary).alias("salary")))).alias("m")).select(
+        "department", "m.*").where("local_day IS NOT NULL").groupBy("department", "local_day").agg(F.sum("salary").alias("salary"), F.sum("sign").alias("heads"))
+    last = rows.agg(local_day(F.max("ts"), zone).alias("day")).scalar()
+    named = rows.where(F.col("value.department").isNotNull()).groupBy(F.col("value.department").alias("department")).agg(
+        local_day(F.min("ts"), zone).alias("first"))
+    days = named.select("department", F.explode(F.sequence("first", last)).alias("local_day"))
+    so_far = Window.partitionBy("department").orderBy("local_day").rowsBetween(Window.unboundedPreceding, 0)  # a row for each day
+    return days.join(moves, ["department", "local_day"], "left").select(
+        "local_day", local_day_bounds(F.col("local_day"), zone)[1].alias("day_end"), "department",
+        F.coalesce(F.sum("salary").over(so_far).cast("double"), F.lit(0.0)).alias("totalSalary"),
+        F.coalesce(F.sum("heads").over(so_far), F.lit(0)).cast("long").alias("headcount"))
+
+
 # ---- (spark, base_dir) entries -------------------------------------------------------
 
+def employee_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The history table: all periods in which an employee's values held, written as Parquet."""
+    path = new_work_dir(spark, "employee_history") + "/history"
+    versions = employee_versions(read_log(spark, base_dir, "employee_changes"))
+    versions.where(~F.col("deleted")).drop("deleted").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def payroll_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return payroll_days(read_log(spark, base_dir, "employee_changes"))
+
+
 def table_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     return employee_snapshot(_changes(spark, base_dir))
 
@@ -238,3 +296,26 @@ SELECT emp_no, empNo, name, department, age, salary,
             ELSE 'LOW' END AS title, 0.0::DOUBLE AS totalSalary
 FROM last WHERE lower(department) = 'data&cloud' AND coalesce(age, 0) <= 65
 """
+
+# At each time when an employee has a row, the value that then counts; equal neighbours are merged.
+EMPLOYEE_HISTORY_SQL = """
+WITH c AS (SELECT seq, ts, emp_no, value FROM employee_changes WHERE emp_no IS NOT NULL),
+t AS (SELECT DISTINCT emp_no, ts FROM c),
+s AS (SELECT t.emp_no, t.ts, arg_max(struct_pack(v := c.value), c.seq).v AS value
+      FROM t JOIN c ON c.emp_no = t.emp_no AND c.ts <= t.ts GROUP BY t.emp_no, t.ts),
+b AS (SELECT *, lag(value) OVER w AS last, row_number() OVER w AS n FROM s WINDOW w AS (PARTITION BY emp_no ORDER BY ts)),
+k AS (SELECT *, lead(ts) OVER (PARTITION BY emp_no ORDER BY ts) AS valid_to FROM b WHERE n = 1 OR value IS DISTINCT FROM last)
+SELECT emp_no, ts AS valid_from, valid_to, value.empNo, value.name, value.department, value.age, value.salary, value.title, value.totalSalary
+FROM k WHERE value IS NOT NULL
+"""
+
+# The state of every employee at the end of every day.
+PAYROLL_BY_DAY_SQL = """
+WITH c AS (SELECT seq, ts::TIMESTAMP AS ts, emp_no, value FROM employee_changes WHERE emp_no IS NOT NULL),
+d AS (SELECT unnest(generate_series((SELECT (min(ts) + INTERVAL 2 HOUR)::DATE FROM c), (SELECT (max(ts) + INTERVAL 2 HOUR)::DATE FROM c), INTERVAL 1 DAY))::DATE AS local_day),
+e AS (SELECT local_day, local_day::TIMESTAMP + INTERVAL 22 HOUR AS day_end FROM d),
+s AS (SELECT e.day_end, c.emp_no, arg_max(struct_pack(v := c.value), c.seq).v AS value FROM e JOIN c ON c.ts < e.day_end GROUP BY ALL),
+n AS (SELECT DISTINCT e.local_day, e.day_end, c.value.department AS department FROM e JOIN c ON c.ts < e.day_end WHERE c.value.department IS NOT NULL)
+SELECT n.local_day, n.day_end, n.department, coalesce(sum(s.value.salary), 0) AS totalSalary, count(s.emp_no) AS headcount
+FROM n LEFT JOIN s ON s.day_end = n.day_end AND s.value.department = n.department GROUP BY ALL
+"""

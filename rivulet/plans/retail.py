@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.days import local_day, local_day_bounds
 from rivulet.functions.retail import amount, mask_card, mask_card_udf, reward_points
 from rivulet.operators.scan import Agg, prefix_aggregate, seq_bucket
 from rivulet.session import new_work_dir
@@ -71,12 +72,12 @@ def loyalty(purchases: DataFrame) -> DataFrame:
 
     Points are truncated before summing. The running sum per customer is a
     bucketed prefix scan, so a guest account making many purchases is split
-    over ``seq`` ranges.
+    over ``seq`` ranges. A total beyond 64 bits is null.
     """
     r = rewards(purchases.where(F.col("customerId").isNotNull())).drop("totalPoints")
-    s = prefix_aggregate(r, ["customerId"], [F.col("seq")], [Agg("totalPoints", "sum", F.col("rewardPoints"))],
+    s = prefix_aggregate(r, ["customerId"], [F.col("seq")], [Agg("totalPoints", "sum", F.col("rewardPoints").cast("decimal(38,0)"))],
                          seq_bucket("seq"))
-    return s.select("seq", "customerId", "purchaseTotal", "rewardPoints", F.col("totalPoints").cast("long"))
+    return s.select("seq", "customerId", "purchaseTotal", "rewardPoints", F.col("totalPoints").try_cast("long"))
 
 
 def to_keyed_json(purchases: DataFrame) -> DataFrame:
@@ -98,17 +99,6 @@ def with_event_time(purchases: DataFrame) -> DataFrame:
                             F.when(from_payload, F.lit("payload")).otherwise(F.lit("log")).alias("time_source"))
 
 
-def local_day_bounds(day: Column, zone: str) -> tuple[Column, Column]:
-    """Instants of local midnight starting ``day`` and the next day in ``zone``."""
-    start = F.to_utc_timestamp(day.cast("timestamp"), zone)
-    end = F.to_utc_timestamp(F.date_add(day, 1).cast("timestamp"), zone)
-    return start, end
-
-
-def local_day(ts: Column, zone: str) -> Column:
-    return F.to_date(F.from_utc_timestamp(ts, zone))
-
-
 def business_days(purchases: DataFrame, zone: str = ZONE) -> DataFrame:
     """Purchases and amount per local business day in ``zone``, with the day's bounds."""
     p = purchases.where(F.col("purchaseDate").isNotNull())

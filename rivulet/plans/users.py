@@ -49,9 +49,12 @@ def names_with_address(names: DataFrame, addresses: DataFrame, keep_unmatched: b
                     {"address": F.col("line")}, F.col("line").isNotNull())
     if not keep_unmatched:
         j = j.where(F.col("_asof_found"))
-    return j.select("seq", "msg_key",
-                    F.concat(F.col("line"), F.lit(" from "), F.coalesce(F.col("address"), F.lit("N/A")))
-                    .alias("value"))
+    return with_address(j, "address")
+
+
+def with_address(names: DataFrame, address: str) -> DataFrame:
+    """Name records with the text that tells where the user lives."""
+    return names.select("seq", "msg_key", F.concat(F.col("line"), F.lit(" from "), F.coalesce(F.col(address), F.lit("N/A"))).alias("value"))
 
 
 def latest_lines(log: DataFrame) -> DataFrame:

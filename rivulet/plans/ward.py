@@ -105,6 +105,8 @@ def alert_rows(windows: DataFrame, patients: DataFrame, rooms: DataFrame, grace_
 
 PATIENT_FIELDS = ["patientName", "patientAge", "sickRoomID"]
 DAY_MS = 86_400_000
+#: 2^20 days are longer than any log.
+MOST_LEVELS = 20
 
 
 def _patient_rows(patients: DataFrame) -> DataFrame:
@@ -140,8 +142,8 @@ def patient_room_changes(patients: DataFrame, rooms: DataFrame, bucket_ms: int =
     version then points to it. Patients' previous versions and rooms' current
     versions are found with prefix scans and as-of lookups; the patients a room
     change affects are found with a range join of the change time against each
-    patient version's validity interval, bucketed by day so that a busy room
-    meets only versions alive in the same day.
+    patient version's validity interval. Versions are kept in blocks of 1, 2, 4 ... days,
+    as long as they live, so that a busy room meets only versions alive around the change.
     """
     p = _patient_rows(patients)
     r = _room_rows(rooms)
@@ -174,11 +176,15 @@ def patient_room_changes(patients: DataFrame, rooms: DataFrame, bucket_ms: int =
         *[F.col(f) for f in PATIENT_FIELDS])
     first_b = F.floor(F.unix_millis(F.col("v_from")) / F.lit(bucket_ms)).cast("long")
     last_b = F.coalesce(F.floor(F.unix_millis(F.col("v_until")) / F.lit(bucket_ms)).cast("long"), last_day)
-    versions = versions.withColumn("_b", F.explode(F.sequence(first_b, F.greatest(first_b, last_b))))
+    # a version lies in one or two blocks of 2^level days, whatever its lifetime; a room change looks in its block of each level
+    level = F.ceil(F.log2(F.greatest(last_b - first_b, F.lit(0)) + 1)).cast("int")
+    versions = versions.withColumn("_level", level).withColumn("_b", F.explode(F.array_distinct(F.array(
+        *[F.floor(F.greatest(b, first_b) / F.pow(F.lit(2), F.col("_level"))).cast("long") for b in (first_b, last_b)]))))
     events = rr.select(F.col("seq"), F.col("ts").alias("r_ts"), F.col("room_id"), F.col("live").alias("r_live"),
                        F.col("doctorName"), F.coalesce(F.col("prev_live.live"), F.lit(False)).alias("r_before"),
-                       F.floor(F.unix_millis(F.col("ts")) / F.lit(bucket_ms)).cast("long").alias("_b"))
-    hits = events.join(versions, (events["room_id"] == versions["sickRoomID"]) & (events["_b"] == versions["_b"])
+                       F.explode(F.sequence(F.lit(0), F.lit(MOST_LEVELS))).alias("_level")).withColumn(
+        "_b", F.floor(F.floor(F.unix_millis("r_ts") / F.lit(bucket_ms)) / F.pow(F.lit(2), F.col("_level"))).cast("long"))
+    hits = events.join(versions, (events["room_id"] == versions["sickRoomID"]) & (events["_b"] == versions["_b"]) & (events["_level"] == versions["_level"])
                        & (versions["v_from"] <= events["r_ts"])
                        & (versions["v_until"].isNull() | (events["r_ts"] < versions["v_until"])), "inner")
     room_events = hits.where(F.col("r_live") | F.col("r_before")).select(

@@ -8,7 +8,7 @@ Every log is read with its declared schema (never inferred). Each record has
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,9 +75,20 @@ def read_log_stream(spark: SparkSession, folder: str, name: str, max_files_per_t
     return reader.load(folder)
 
 
+#: Partitions that a topic may have. Changing it gives all records new numbers.
+MOST_PARTITIONS = 1024
+
+
+def record_number(partition: str = "partition", offset: str = "offset") -> Column:
+    """Unique in a topic and rising with the offset. Records of equal offsets lie side by side."""
+    number = F.col(offset) * MOST_PARTITIONS + F.col(partition)
+    too_many = F.raise_error(F.format_string("partition %s is beyond the %s that record numbers allow", partition, F.lit(MOST_PARTITIONS)))
+    return F.when(F.col(partition) < MOST_PARTITIONS, number).otherwise(too_many.cast("long"))
+
+
 def read_kafka_log(spark: SparkSession, servers: str, topic: str, start: str = "earliest") -> DataFrame:
     """Read a Kafka topic as a stream of ``key``/``value`` strings with ``ts`` and a
-    ``seq`` made of ``(partition, offset)``.
+    ``seq``, a number made of partition and offset.
 
     ``start`` is ``earliest`` (every retained record) or ``latest`` (only records
     written after the first start); a restart resumes from the checkpoint
@@ -86,7 +97,7 @@ def read_kafka_log(spark: SparkSession, servers: str, topic: str, start: str = "
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", start).load())
     return raw.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
-                      F.col("timestamp").alias("ts"), F.struct("partition", "offset").alias("seq"))
+                      F.col("timestamp").alias("ts"), record_number().alias("seq"))
 
 
 def write_kafka_log(df: DataFrame, servers: str, topic: str, checkpoint: str):

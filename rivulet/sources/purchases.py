@@ -6,10 +6,12 @@ object using only the ten purchase fields, where:
 
 * string fields hold a JSON string or null (a missing field gives null);
 * ``quantity`` holds an integer and ``price`` a number, either as a JSON number
-  or as a string holding one (missing or null gives 0);
+  or as a string holding one, that a 32-bit integer or a finite double can hold (missing or null gives 0);
 * ``purchaseDate`` is null or ISO-8601 date-time text with milliseconds and
   an offset, ``Z`` or no offset (read as UTC).
 
+An object that names a field twice is not accepted (``bad_json``).
+
 Every other row goes to the rejects with a reason: ``null_payload``,
 ``bad_json`` (not one complete JSON object) or ``bad_field``. Rejects keep the
 payload's length but never the payload, which may hold a card number.
@@ -27,9 +29,9 @@ ALL_STRING_FIELDS = STRING_FIELDS + ["zipCode"]
 
 _INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMBER_TYPES = _INT_TYPES + ["FLOAT", "DOUBLE"]
-_INTEGER_TEXT = r"^-?[0-9]+$"
-_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
+_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 _DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
@@ -67,11 +69,11 @@ def decode_purchases(log: DataFrame, payload: str = "payload") -> DataFrame:
         return t(f).isNull() | (t(f) == "VOID")
 
     pc = F.col("_p")
-    # The parser stops after the first value. Text behind it breaks the payload as a list item or as a
-    # field, or makes the list longer; an object without inner braces needs no such test.
+    # The parser stops after the first value. Text behind it breaks the payload as the only item of a list
+    # or as the only field of an object; an object without inner braces needs no such test.
     in_list, in_field = F.concat(F.lit("["), pc, F.lit("]")), F.concat(F.lit('{"v":'), pc, F.lit("}"))
-    whole = F.when(pc.rlike(r"^\s*\{[^{}]*\}\s*$"), True).otherwise(
-        (F.json_array_length(in_list) == 1) & F.try_parse_json(in_list).isNotNull() & F.try_parse_json(in_field).isNotNull())
+    whole = F.when(pc.rlike(r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*\z"), True).otherwise(
+        (F.json_array_length(in_list) == 1) & (F.json_object_keys(in_field) == F.array(F.lit("v"))))
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT<") & whole
     checks = [F.size(F.array_except(F.col("_keys"), F.array(*[F.lit(f) for f in PURCHASE_FIELDS]))) == 0]
     checks += [absent(f) | (t(f) == "STRING") for f in ALL_STRING_FIELDS]
@@ -87,9 +89,10 @@ def decode_purchases(log: DataFrame, payload: str = "payload") -> DataFrame:
         (t("price") == "STRING") & p_text.rlike(_NUMBER_TEXT)))
     price = (F.when(absent("price"), F.lit(0.0)).when(t("price") == "STRING", p_text.try_cast("double"))
              .otherwise(F.col("_n_price")))
+    checks.append(F.abs(price) < float("inf"))  # 1e400 is a JSON number but no double
 
     d_text = s("purchaseDate")
-    d_full = F.when(d_text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), d_text).otherwise(F.concat(d_text, F.lit("Z")))
+    d_full = F.when(d_text.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z"), d_text).otherwise(F.concat(d_text, F.lit("Z")))
     d_parsed = F.try_to_timestamp(d_full, F.lit(_DATE_FORMAT))
     checks.append(absent("purchaseDate") | (
         (t("purchaseDate") == "STRING") & d_text.rlike(_DATE_TEXT) & d_parsed.isNotNull()))

@@ -177,3 +177,34 @@ def start_visitor_sessions(spark: SparkSession, traffic: DataFrame, counter, che
     from rivulet.streaming.windows import start_windowed
 
     return start_windowed(traffic, counter, checkpoint, available_now)
+
+
+def start_names_with_address(spark: SparkSession, names: DataFrame, addresses: DataFrame, state: str, sink: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
+    """Each name record with the address current at its time, written again when an address read later corrects it."""
+    from rivulet.plans.users import with_address
+    from rivulet.streaming.table_joins import AsofJoin, start_join
+
+    columns = ["seq", "ts", "msg_key", "line"]
+    join = AsofJoin(lambda d: with_address(d, "found"), state, sink)
+    return start_join(names.select(*columns), addresses.select(*columns), join, checkpoint, available_now)
+
+
+def start_user_table_changes(spark: SparkSession, names: DataFrame, addresses: DataFrame, state: str, sink: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
+    """Every change of the join of the latest names and addresses, appended once."""
+    from rivulet.plans.users import ADDRESS, NAME, joined_table_changes
+    from rivulet.streaming.table_joins import TableJoin, start_join
+
+    join = TableJoin(joined_table_changes, (NAME, ADDRESS), ("msg_key", "msg_key"), state, sink)
+    return start_join(names, addresses, join, checkpoint, available_now)
+
+
+def start_patient_room_changes(spark: SparkSession, patients: DataFrame, rooms: DataFrame, state: str, sink: str, checkpoint: str,
+                               available_now: bool = True) -> StreamingQuery:
+    """Every change of the join of patients and their rooms, appended once."""
+    from rivulet.plans.ward import patient_room_changes
+    from rivulet.streaming.table_joins import TableJoin, start_join
+
+    join = TableJoin(patient_room_changes, ("patient_changes", "room_changes"), ("patient_id", "room_id"), state, sink)
+    return start_join(patients, rooms, join, checkpoint, available_now)

@@ -11,6 +11,7 @@ sit in a single stateful task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -37,26 +38,29 @@ def _none(v):
 
 
 class RunningSum(StatefulProcessor):
-    """Adds ``value`` to a per-key running total; emits every row with the total so far."""
+    """Adds ``value`` to a per-key running total; emits every row with the total so far.
+
+    Null values add nothing. Whole-number totals are exact; one beyond 64 bits is emitted as null.
+    """
 
     def __init__(self, value: str, out: str, carry: list[str], integral: bool = False):
         self.value, self.out, self.carry, self.integral = value, out, carry, integral
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        kind = T.LongType() if self.integral else T.DoubleType()
+        kind = T.DecimalType(38, 0) if self.integral else T.DoubleType()
         self.total = handle.getValueState("total", T.StructType([T.StructField("t", kind)]))
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _rows(rows)
         cast = int if self.integral else float
-        t = self.total.get()[0] if self.total.exists() else cast(0)
+        t = cast(self.total.get()[0]) if self.total.exists() else cast(0)
         totals = []
         for v in pdf[self.value].tolist():
-            t += cast(v)
-            totals.append(t)
-        self.total.update((t,))
+            t += cast(0 if _none(v) is None else v)
+            totals.append(t if not self.integral or -2**63 <= t < 2**63 else None)
+        self.total.update((Decimal(t) if self.integral else t,))
         out = pdf[self.carry].copy()
-        out[self.out] = totals
+        out[self.out] = pd.array(totals, dtype="Int64") if self.integral else totals
         yield out
 
     def close(self) -> None:
