@@ -7,7 +7,7 @@ holds and lies on the border of all their regions; it is replicated to as many o
 first, as two linked sets need to meet in one. Crowded regions are joined again and again by pivot
 texts: every set is measured against the pivot with which it shares most regions, sets linked to a
 pivot are in one class and need no further test with each other, and the rest goes on with new pivots.
-What is left after a few rounds is compared pair by pair, where the bound on the similarity that
+Sets that still share a region but no class after a few rounds are compared pair by pair, where the bound on the similarity that
 follows from the sets' sizes and the shingle's place allows a link.
 
 Rarity comes from a table of fixed size that counts all shingles. It decides only how fast the join is.
@@ -36,8 +36,9 @@ from rivulet.session import checkpoint_root, new_work_dir
 SHINGLE = 4
 PERCENT = 85
 CELL_BITS = 18  # of the table that counts shingles
-CROWD = 64  # sets in a region that are compared pair by pair at once
-ROUNDS = 4
+CROWD = 16  # more sets in a region are first joined by pivots
+ROUNDS = 3
+BUCKETS = 128  # of a sketch
 #: Rows of one or two longs that are broadcast; more are joined by a shuffle.
 MOST_SENT = 2_000_000
 
@@ -76,21 +77,26 @@ def count_shingles(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _prefixer(counts: np.ndarray):
-    """Of each text: the size and hash of its set, and the regions that it joins, the rarest shingles first."""
+    """Of each text: the size, hash and sketch of its set, and the regions that it joins, the rarest shingles first.
+
+    A sketch counts the shingles in each of 128 buckets. Two sketches differ by no more than their sets do.
+    """
     ranks = np.unique(counts, return_inverse=True)[1].astype(np.int32)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, keys = [], [], []
+            sizes, nodes, keys, sketches = [], [], [], [np.zeros(0, np.int64)]
             for hashes in shingle_sets(batch.column(2)):
                 n = len(hashes)
                 sizes.append(n)
                 nodes.append(np.uint64(xxhash.xxh64_intdigest(hashes.tobytes())).astype(np.int64) if n else None)
                 order = np.argsort(ranks[_cells(hashes)], kind="stable")[: n - -(-PERCENT * n // 100) + 1 if n else 0]
                 keys.append(hashes[order].view(np.int64))
+                sketches.append(np.bincount((hashes & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS))
             lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, keys)]), pa.int32()), pa.array(np.concatenate(keys or [np.zeros(0, np.int64)])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), lists],
-                                             names=["id", "text_hash", "n", "node", "keys"])
+            counts = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * BUCKETS, pa.int32()), pa.array(np.concatenate(sketches).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), lists, counts],
+                                             names=["id", "text_hash", "n", "node", "keys", "sketch"])
     return prefixes
 
 
@@ -113,24 +119,32 @@ def _sent(small: DataFrame) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of sets that are similar enough, by their whole sets."""
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("hashes").alias("x")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("hashes").alias("y")), "b")
+    """The pairs ``a, b`` of sets that are similar enough, by their whole sets. Only these sets are moved."""
+    first = sets.select(F.col("node").alias("a"), F.col("hashes").alias("x")).join(_sent(pairs), "a")
+    second = sets.select(F.col("node").alias("b"), F.col("hashes").alias("y")).join(_sent(pairs.select("b").distinct()), "b", "leftsemi")
     common = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b")
+    return first.join(second, "b").where(100 * common >= PERCENT * (F.size("x") + F.size("y") - common)).select("a", "b")
+
 
+def _near_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose sketches are as near as those of similar enough sets."""
+    first = sketches.select(F.col("node").alias("a"), F.col("n").alias("of_a"), F.col("sketch").alias("x")).join(_sent(pairs), "a")
+    both = first.join(sketches.select(F.col("node").alias("b"), F.col("n").alias("of_b"), F.col("sketch").alias("y")), "b")
+    apart = F.aggregate(F.zip_with("x", "y", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    return both.where((100 + PERCENT) * apart <= (100 - PERCENT) * (F.col("of_a") + F.col("of_b"))).select("a", "b")
 
-def _labelled(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``label``, the class of each set as far as ``links`` tell."""
-    known = components(links).select("node", F.col("component").alias("label"))
-    return members.join(known, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+def _labelled(members: DataFrame, classes: DataFrame, node: str = "node", label: str = "label") -> DataFrame:
+    """Add ``label``, the class of each set as far as it has one."""
+    known = classes.select(F.col("node").alias(node), F.col("component").alias(label))
+    return members.join(known, node, "left").withColumn(label, F.coalesce(label, node))
 
 
 def link_sets(docs: DataFrame, prefixes: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Links ``a, b`` that put all sets into their classes. ``prefixes`` has a row for each text."""
     spark = docs.sparkSession
     nodes = prefixes.where("n > 0").groupBy("node").agg(
-        F.first("n").alias("n"), F.first("keys").alias("keys"), F.min(F.struct("id", "text_hash")).alias("first"))
+        F.first("n").alias("n"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch"), F.min(F.struct("id", "text_hash")).alias("first"))
     rows = nodes.select("node", "n", F.posexplode("keys").alias("at", "key"))
     entry = F.struct("node", "n", "at")
     regions = rows.groupBy("key").agg(F.count("*").alias("members"), F.min(entry).alias("x"), F.max(entry).alias("y")).where(
@@ -143,7 +157,7 @@ def link_sets(docs: DataFrame, prefixes: DataFrame, text: str = "text", key: str
         return some.alias("x").join(some.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & apart & _may_link("x", "y")) \
             .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
-    near = couples.unionByName(pairs(few, F.lit(True))).distinct().checkpoint()
+    near = _near_sketches(couples.unionByName(pairs(few, F.lit(True))).distinct().checkpoint(), nodes).checkpoint()
     involved = near.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowds.select("node")).distinct()
     wanted = nodes.join(involved, "node", "leftsemi").select("node", "first.id", "first.text_hash").checkpoint()
     texts = docs.select(known_id(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
@@ -151,21 +165,23 @@ def link_sets(docs: DataFrame, prefixes: DataFrame, text: str = "text", key: str
     texts.join(_sent(wanted), ["id", "text_hash"]).select("node", "text").mapInArrow(_to_sets, "node long, hashes array<long>") \
         .dropDuplicates(["node"]).write.parquet(path)
     sets = spark.read.parquet(path)
-    links = _linked(near, sets).checkpoint()
-
-    open_ = crowds
+    links, classes, open_ = near.limit(0), near.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0), crowds.select("key", "node", "n", "at")
     for number in range(ROUNDS):
         if not open_.limit(1).count():
-            return links
-        labelled = _labelled(open_.select("key", "node", "n", "at"), links).checkpoint()
+            break
+        labelled = _labelled(open_, classes)
         pivots = labelled.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.min_by(
-            F.struct("node", "label"), F.xxhash64("node", F.lit(number))).alias("pivot")).where("least < most")
-        open_ = labelled.join(pivots.select("key", "pivot"), "key")
-        votes = open_.where("label <> pivot.label").groupBy("node", F.col("pivot.node").alias("pivot")).count()
+            F.struct("node", "label", "n", "at"), F.xxhash64("node", F.lit(number))).alias("pivot")).where("least < most")
+        both = labelled.join(pivots.select("key", "pivot"), "key").checkpoint()
+        open_ = both.select("key", "node", "n", "at")
+        votes = both.alias("x").where(F.col("label") != F.col("pivot.label")).where(_may_link("x", "pivot")).groupBy(
+            "node", F.col("pivot.node").alias("pivot")).count()
         home = votes.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("node").alias("a"), "b")
-        links = links.unionByName(_linked(home, sets)).checkpoint()
-    rest = _labelled(open_.select("key", "node", "n", "at"), links).checkpoint()
-    return links.unionByName(_linked(pairs(rest, F.col("x.label") != F.col("y.label")).distinct(), sets))
+        links = links.unionByName(_linked(home.checkpoint(), sets)).checkpoint()
+        classes = components(links)
+    crossing = _near_sketches(pairs(_labelled(open_, classes), F.col("x.label") != F.col("y.label")).distinct().checkpoint(), nodes)
+    rest = _labelled(_labelled(near.unionByName(crossing).distinct(), classes, "a", "of_a"), classes, "b", "of_b")
+    return links.unionByName(_linked(rest.where("of_a <> of_b").select("a", "b").checkpoint(), sets))
 
 
 def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -174,7 +190,7 @@ def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     checkpoint_root(spark)
     path = new_work_dir(spark, "jaccard") + "/prefixes"
     docs.select(known_id(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text)).mapInArrow(
-        _prefixer(count_shingles(docs, text)), "id long, text_hash long, n long, node long, keys array<long>").write.parquet(path)
+        _prefixer(count_shingles(docs, text)), "id long, text_hash long, n long, node long, keys array<long>, sketch array<int>").write.parquet(path)
     prefixes = spark.read.parquet(path)
     groups = components(link_sets(docs, prefixes, text, key)).select("node", F.col("component").alias("group"))
     nodes = prefixes.where("n > 0").groupBy("node").agg(F.min("id").alias("least")).join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))

@@ -45,7 +45,7 @@ def near_copies(n: int, seed: int) -> list[tuple]:
                    (7, rows[3][1] + "\x0bend"), (7, "another text with the same id"), (8, "é ß 中文 " * 4000), (8, "é ß 中文 " * 4000)]
 
 
-@pytest.mark.parametrize("crowd", [64, 3])
+@pytest.mark.parametrize("crowd", [16, 3])
 def test_classes_equal_those_of_all_pairs(spark, monkeypatch, crowd):
     monkeypatch.setattr(jaccard_join, "CROWD", crowd)
     rows = near_copies(60, crowd)
