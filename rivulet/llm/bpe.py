@@ -128,9 +128,12 @@ class WordEncoder:
 
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:
-        """A Latin word and the marks behind it are encoded apart by every tokenizer served here."""
+        """A Latin word and the marks behind it are encoded apart by every tokenizer served here.
+
+        Not so after a dotted capital I: its lower case ends in a combining dot, which goes with the marks.
+        """
         letters = word.rstrip(_MARKS)
-        if letters != word and letters.lstrip(" ").isalpha() and max(letters) < "ɐ":
+        if letters != word and letters.lstrip(" ").lower().isalpha() and max(letters) < "ɐ":
             return letters, word[len(letters) :]
         return (word,)
 

@@ -66,7 +66,7 @@ def train(docs: DataFrame, most: int = 500, longest: int = 20000) -> TextModel:
     sizes = known.groupBy("lang").count()
     share = F.least(F.lit(1.0), most / F.col("count"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000
-    rows = known.join(F.broadcast(sizes.orderBy(F.desc("count")).limit(200)), "lang").where(drawn).select("text", "lang").toPandas()
+    rows = known.join(sizes, "lang").where(drawn).select("text", "lang").toPandas()
     return fit(rows["text"].tolist(), rows["lang"].tolist())
 
 
@@ -80,7 +80,10 @@ def _normal(values: list[Column]) -> list[Column]:
 
 
 def identify(pages: DataFrame, model: TextModel, key: str = "page_id") -> DataFrame:
-    """``key, host, declared, language, probability`` for pages with ``url`` and ``html``."""
+    """``key, host, declared, language, probability`` for pages with ``url`` and ``html``.
+
+    Language and probability are null if the model has learned no language.
+    """
     names = model.languages
     count = range(len(names))
     held = (names, model.table.astype(np.float32))
@@ -90,7 +93,7 @@ def identify(pages: DataFrame, model: TextModel, key: str = "page_id") -> DataFr
         own = TextModel(*held)
         for texts in batches:
             logs = np.array([own.evidence(t) for t in texts], dtype=float).reshape(-1, len(names))
-            odds = np.exp(logs - logs.max(1, keepdims=True))
+            odds = np.exp(logs - logs.max(1, keepdims=True, initial=-np.inf))
             yield pd.Series(list(odds / odds.sum(1, keepdims=True)))
 
     checkpoint_root(pages.sparkSession)
@@ -101,6 +104,10 @@ def identify(pages: DataFrame, model: TextModel, key: str = "page_id") -> DataFr
     seen = seen.select(key, "host", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"),
                        "declared", *[(F.col("t")[i] + 1e-6).alias(f"t{i}") for i in count]).checkpoint()
 
+    if not names:
+        return seen.select(key, "host", F.nullif("declared", F.lit("")).alias("declared"), F.lit(None).cast("string").alias("language"),
+                           F.lit(None).cast("double").alias("probability"))
+
     def totals(group: str) -> DataFrame:
         return seen.groupBy(group).agg(F.count("*").alias(f"{group}_n"), *[F.sum(f"t{i}").alias(f"{group}_{i}") for i in count])
 
