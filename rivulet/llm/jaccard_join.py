@@ -140,6 +140,20 @@ def _labelled(members: DataFrame, classes: DataFrame, node: str = "node", label:
     return members.join(known, node, "left").withColumn(label, F.coalesce(label, node))
 
 
+def _no_pairs(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "a long, b long")
+
+
+def _read_sets(docs: DataFrame, text: str, key: str, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The whole sets ``node, hashes`` of the ``wanted`` nodes, each from one of the texts that have it."""
+    firsts = nodes.join(wanted.distinct(), "node", "leftsemi").select("node", "first.id", "first.text_hash").checkpoint()
+    texts = docs.select(known_id(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    path = new_work_dir(docs.sparkSession, "jaccard") + "/sets"
+    texts.join(_sent(firsts), ["id", "text_hash"]).select("node", "text").mapInArrow(_to_sets, "node long, hashes array<long>") \
+        .dropDuplicates(["node"]).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def link_sets(docs: DataFrame, prefixes: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Links ``a, b`` that put all sets into their classes. ``prefixes`` has a row for each text."""
     spark = docs.sparkSession
@@ -151,21 +165,10 @@ def link_sets(docs: DataFrame, prefixes: DataFrame, text: str = "text", key: str
         "members > 1").checkpoint()
     couples = regions.where((F.col("members") == 2) & _may_link("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
     shared = rows.join(_sent(regions.where("members > 2").select("key", "members")), "key").checkpoint()
-    few, crowds = shared.where(F.col("members") <= CROWD), shared.where(F.col("members") > CROWD)
-
-    def pairs(some: DataFrame, apart: Column) -> DataFrame:
-        return some.alias("x").join(some.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & apart & _may_link("x", "y")) \
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    crowds = shared.where(F.col("members") > CROWD)
 
-    near = _near_sketches(couples.unionByName(pairs(few, F.lit(True))).distinct().checkpoint(), nodes).checkpoint()
-    involved = near.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowds.select("node")).distinct()
-    wanted = nodes.join(involved, "node", "leftsemi").select("node", "first.id", "first.text_hash").checkpoint()
-    texts = docs.select(known_id(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    path = new_work_dir(spark, "jaccard") + "/sets"
-    texts.join(_sent(wanted), ["id", "text_hash"]).select("node", "text").mapInArrow(_to_sets, "node long, hashes array<long>") \
-        .dropDuplicates(["node"]).write.parquet(path)
-    sets = spark.read.parquet(path)
-    links, classes, open_ = near.limit(0), near.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0), crowds.select("key", "node", "n", "at")
+    links, open_ = _no_pairs(spark), crowds.select("key", "node", "n", "at")
+    classes, sets = components(links), _read_sets(docs, text, key, nodes, crowds.select("node"))
     for number in range(ROUNDS):
         if not open_.limit(1).count():
             break
@@ -179,9 +182,13 @@ def link_sets(docs: DataFrame, prefixes: DataFrame, text: str = "text", key: str
         home = votes.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).select(F.col("node").alias("a"), "b")
         links = links.unionByName(_linked(home.checkpoint(), sets)).checkpoint()
         classes = components(links)
-    crossing = _near_sketches(pairs(_labelled(open_, classes), F.col("x.label") != F.col("y.label")).distinct().checkpoint(), nodes)
-    rest = _labelled(_labelled(near.unionByName(crossing).distinct(), classes, "a", "of_a"), classes, "b", "of_b")
-    return links.unionByName(_linked(rest.where("of_a <> of_b").select("a", "b").checkpoint(), sets))
+
+    rest = _labelled(shared, classes)
+    met = rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node")) & (
+        F.col("x.label") != F.col("y.label")) & _may_link("x", "y")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    couples = _labelled(_labelled(couples, classes, "a", "of_a"), classes, "b", "of_b").where("of_a <> of_b").select("a", "b")
+    near = _near_sketches(couples.unionByName(met).distinct().checkpoint(), nodes).checkpoint()
+    return links.unionByName(_linked(near, _read_sets(docs, text, key, nodes, near.select(F.explode(F.array("a", "b")).alias("node")))))
 
 
 def similar_texts(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
