@@ -13,9 +13,9 @@ A null text counts as empty and has no tokens.
 from __future__ import annotations
 
 import os
-import sys
-import types
-from collections.abc import Callable, Iterable, Iterator
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,9 @@ PIECE = 4096
 LONG_WORD, MOST_WORDS = 64, 150_000
 #: Tokens in a row that must agree at a join.
 AGREE = 3
-_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Latin letters, perhaps behind one blank, and the marks after them, which every tokenizer served here encodes apart.
+#: No apostrophes, which can begin a unit with letters, and no dotted capital I, whose lower case ends in a mark.
+_LATIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 Token = tuple[int, int, int]  # id, first and last character
 
@@ -75,30 +77,30 @@ def encode_unbroken(tokenizer: Tokenizer, text: str, piece: int = PIECE) -> list
     return [t[0] for t in parts[0][2]]
 
 
-def worker_store(name: str) -> dict:
-    """A dictionary that lasts as long as the Python worker, which serves many tasks."""
-    module = sys.modules.setdefault("_rivulet_worker", types.ModuleType("_rivulet_worker"))
-    return vars(module).setdefault(name, {})
+def _byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies spell bytes: printable ones as themselves, the others as letters from U+0100 on.
+
+    The line feed is left out, as it parts words here.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in printable) if byte != 0x0A}
 
 
 class WordEncoder:
-    """Encodes texts from remembered words.
+    """Encodes texts from remembered words, as little-endian 32-bit ids.
 
-    ``render`` turns the ids of a word into the form that is kept, and ``join`` puts such forms
-    together. ``keeps_blanks`` tells a tokenizer whose tokens hold the blank before a word from
-    one that drops blanks.
+    ``keeps_blanks`` tells a tokenizer whose tokens hold the blank before a word from one that drops
+    blanks and case. Words are remembered as long as the encoder lives, so give each task its own.
     """
 
-    def __init__(self, path: str, keeps_blanks: bool, render: Callable[[list[int], Tokenizer], object],
-                 join: Callable[[list], object]):
-        store = worker_store(f"{path} {render.__qualname__}")
-        if not store:
-            store["tokenizer"] = Tokenizer.from_file(path)
-            store["tokenizer"].no_truncation()
-            store["tokenizer"].no_padding()
-            store["words"], store["older"] = {}, {}
-        self.tokenizer, self.words, self.older = store["tokenizer"], store["words"], store["older"]
-        self.keeps_blanks, self.render, self.join = keeps_blanks, render, join
+    def __init__(self, path: str, keeps_blanks: bool):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model, self.spelling = self.tokenizer.model, _byte_letters()
+        self.keeps_blanks = keeps_blanks
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         """Cut a text into words that can be encoded on their own."""
@@ -109,50 +111,58 @@ class WordEncoder:
         first, *rest = text.split(" ")
         return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Make sure that all these words can be looked up."""
+    def learn(self, words: set[str]) -> None:
+        """Make sure that all these words can be looked up, but for long ones."""
         known, older = self.words, self.older
         if len(known) > MOST_WORDS:
-            older.clear()
-            older.update(known)
-            known.clear()
-        words = set(words)
-        known.update([(w, older[w]) for w in words & older.keys() if w not in known])
-        new = {w: self._parts(w) for w in words if w not in known and len(w) <= LONG_WORD}
-        whole = [w for w in {part for parts in new.values() for part in parts} if w not in known]
+            self.older = older = known
+            self.words = known = {}
+        marked: list[tuple[str, str, str]] = []
+        latin: set[str] = set()
+        other: set[str] = set()
+        for word in words.difference(known):
+            if word in older:
+                known[word] = older[word]
+            elif len(word) <= LONG_WORD:
+                if parts := _LATIN(word):
+                    letters, marks = parts.groups()
+                    latin.add(letters)
+                    if marks:
+                        marked.append((word, letters, marks))
+                else:
+                    other.add(word)
+        self._learn_latin(list(latin.difference(known)))
+        other.update([marks for _, _, marks in marked if marks not in known])
+        whole = list(other)
         for i in range(0, len(whole), 5000):  # the library's results take far more memory than the ids
             part = whole[i : i + 5000]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            known.update(zip(part, [self.render(e.ids, self.tokenizer) for e in encoded]))
-        known.update([(w, self.join([known[part] for part in parts])) for w, parts in new.items() if len(parts) > 1])
-
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
-        """A Latin word and the marks behind it are encoded apart by every tokenizer served here.
+            known.update(zip(part, [array("i", e.ids).tobytes() for e in encoded]))
+        known.update([(word, known[letters] + known[marks]) for word, letters, marks in marked])
 
-        Not so after a dotted capital I: its lower case ends in a combining dot, which goes with the marks.
-        """
-        letters = word.rstrip(_MARKS)
-        if letters != word and letters.lstrip(" ").lower().isalpha() and max(letters) < "ɐ":
-            return letters, word[len(letters) :]
-        return (word,)
+    def _learn_latin(self, words: list[str]) -> None:
+        """Latin letters make one unit of the tokenizer, so its model takes them as they are, which is faster."""
+        text = "\n".join(words)
+        spelled = (text if self.keeps_blanks else text.lower()).encode().decode("latin-1").translate(self.spelling)
+        tokenize = self.model.tokenize
+        self.words.update(zip(words, [array("i", [t.id for t in tokenize(w)]).tobytes() for w in spelled.split("\n")]))
 
-    def get(self, word: str) -> object:
+    def get(self, word: str) -> bytes:
         known = self.words.get(word)
-        return known if known is not None else self.render(encode_unbroken(self.tokenizer, word), self.tokenizer)
+        return known if known is not None else array("i", encode_unbroken(self.tokenizer, word)).tobytes()
 
-    def encode(self, texts: Iterable[str | None], most_words: int = 300_000) -> Iterator[object]:
-        """The joined form of each text."""
+    def encode(self, texts: Iterable[str | None], most_words: int = 300_000) -> Iterator[bytes]:
+        """The ids of each text."""
         held: list[list[str]] = []
         size = 0
 
-        def flush() -> Iterator[object]:
+        def flush() -> Iterator[bytes]:
             self.learn(set().union(*held))
             for words in held:
                 try:
-                    yield self.join([self.words[w] for w in words])
+                    yield b"".join(map(self.words.__getitem__, words))
                 except KeyError:  # it has a long word
-                    yield self.join([self.get(w) for w in words])
+                    yield b"".join(map(self.get, words))
 
         for text in texts:
             held.append(self.split(text or ""))
@@ -168,19 +178,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _as_text(ids: list[int], tokenizer: Tokenizer) -> tuple[str, str]:
-    return " ".join(map(str, ids)), tokenizer.decode(ids, skip_special_tokens=False)
-
-
-def _join_text(words: list[tuple[str, str]]) -> tuple[str, str]:
-    words = [w for w in words if w[0]]
-    return " ".join([w[0] for w in words]), " ".join([w[1] for w in words])
-
-
-def _as_bytes(ids: list[int], tokenizer: Tokenizer) -> bytes:
-    return np.array(ids, dtype="<i4").tobytes()
-
-
 def add_tokens(docs: DataFrame, path: str, ids: str, text: str = "text") -> DataFrame:
     """Replace ``text`` by the array column ``ids`` of its token ids.
 
@@ -189,7 +186,7 @@ def add_tokens(docs: DataFrame, path: str, ids: str, text: str = "text") -> Data
     kept = [c for c in docs.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path, False, _as_bytes, b"".join)
+        encoder = WordEncoder(path, False)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 some = batch.slice(at, 500)
@@ -209,7 +206,9 @@ def round_trip(docs: DataFrame, path: str, key: str = "doc_id", text: str = "tex
     For tokenizers that drop blanks and have no decoder, which put a blank between decoded tokens.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path, False, _as_text, _join_text)
+        encoder = WordEncoder(path, False)
+        tokens = [encoder.tokenizer.id_to_token(i) for i in range(encoder.tokenizer.get_vocab_size())]
+        numbers = [str(i) for i in range(len(tokens))]
         for batch in batches:
             keys, at = batch.column(0), 0
             ids: list[str] = []
@@ -220,9 +219,10 @@ def round_trip(docs: DataFrame, path: str, key: str = "doc_id", text: str = "tex
                 return pa.RecordBatch.from_arrays([keys.slice(at, len(ids)), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
                                                   names=[key, "ids", "decoded"])
 
-            for pair in encoder.encode(t.as_py() for t in batch.column(1)):
-                ids.append(pair[0])
-                decoded.append(pair[1])
+            for body in encoder.encode(t.as_py() for t in batch.column(1)):
+                own = np.frombuffer(body, dtype="<i4").tolist()
+                ids.append(" ".join(map(numbers.__getitem__, own)))
+                decoded.append(" ".join(map(tokens.__getitem__, own)))
                 size += len(ids[-1])
                 if size > 16 << 20:
                     yield pack()

@@ -20,12 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.llm.bpe import WordEncoder, _as_bytes, tokenizer_file
+from rivulet.llm.bpe import WordEncoder, tokenizer_file
 from rivulet.llm.columns import known_id, plain_id
 from rivulet.session import new_work_dir
 
 END = 0
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 SHARD = ("part int, number int, first_key long, last_key long, n_ids long, "
          "seeds binary, slots binary, keys binary, starts binary, ids binary")
 _SLOT = np.dtype([("fingerprint", "<u4"), ("document", "<u4")])
@@ -79,7 +79,7 @@ def find_documents(keys: np.ndarray, seeds: np.ndarray, slots: np.ndarray) -> np
 
 def _packer(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(path, True, _as_bytes, b"".join), TaskContext.get().partitionId(), 0
+        encoder, part, number = WordEncoder(path, True), TaskContext.get().partitionId(), 0
         end = np.array([END], dtype="<u4").tobytes()
         keys: list[int] = []
         bodies: list[bytes] = []
@@ -112,33 +112,49 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, key: str = "doc_id"
     """Encode ``text`` and write the shards to a new folder.
 
     For tokenizers whose tokens hold the blank before a word. Each text is shuffled once, to its place.
+    Documents with one key may fill several tasks.
     """
     pairs = docs.select(known_id(key).alias("key"), F.col(text).alias("text"))
-    ordered = pairs.repartitionByRange("key").sortWithinPartitions("key", F.xxhash64("text"))
+    order = ["key", F.xxhash64("text")]
+    ordered = pairs.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(_packer(tokenizer), SHARD).write.parquet(path)
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, np.ndarray, np.ndarray, np.ndarray, np.ndarray, memoryview]]:
+    """Numbers of each shard, then its keys, starts, seeds, slots and raw ids, none of them copied."""
     for batch in batches:
-        for row in batch.to_pylist():
-            keys, starts = np.frombuffer(row["keys"], "<i8"), np.frombuffer(row["starts"], "<u8").astype(np.int64)
-            first = find_documents(keys, np.frombuffer(row["seeds"], "<u4"), np.frombuffer(row["slots"], _SLOT))
-            number = first + np.arange(len(keys)) - np.searchsorted(keys, keys)  # the nth of equal keys
-            body = memoryview(row["ids"])
-            begin, end = starts[number], starts[number + 1]
-            sums = [zlib.crc32(body[4 * a : 4 * b]) for a, b in zip(begin.tolist(), end.tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys), pa.array(begin + row["before"]), pa.array(end - begin), pa.array(sums, pa.int64())],
-                names=["key", "start", "n_tokens", "ids_crc32"])
+        for i in range(len(batch)):
+            keys, starts, seeds, slots, ids = [batch.column(c)[i].as_buffer() for c in ("keys", "starts", "seeds", "slots", "ids")]
+            place = {c: batch.column(c)[i].as_py() for c in ("part", "number")}
+            yield (place, np.frombuffer(keys, "<i8"), np.frombuffer(starts, "<u8").astype(np.int64),
+                   np.frombuffer(seeds, "<u4"), np.frombuffer(slots, _SLOT), memoryview(ids))
+
+
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for place, keys, starts, seeds, slots, ids in _shards(batches):
+        number = find_documents(keys, seeds, slots) + np.arange(len(keys)) - np.searchsorted(keys, keys)  # the nth of equal keys
+        begin, end = starts[number], starts[number + 1]
+        sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(begin.tolist(), end.tolist())]
+        yield pa.RecordBatch.from_arrays(
+            [*[pa.array(np.full(len(keys), v, dtype=np.int32)) for v in place.values()],
+             pa.array(keys), pa.array(begin), pa.array(end - begin), pa.array(sums, pa.int64())],
+            names=[*place, "key", "inside", "n_tokens", "ids_crc32"])
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    """Look up every document by its key: ``key``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``."""
+    """Look up every document by its key: ``key``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32``.
+
+    Ids are summed up where they are read; only a short row for each document is joined.
+    """
     shards = spark.read.schema(SHARD).parquet(path)
-    before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)  # a row for each shard
-    starts = shards.select("part", "number", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
-    return shards.join(starts, ["part", "number"]).select("before", "seeds", "slots", "keys", "starts", "ids").mapInArrow(
-        _documents, "key long, start long, n_tokens long, ids_crc32 long")
+    earlier = lambda window: F.coalesce(F.sum("n_ids").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = shards.groupBy("part").agg(F.sum("n_ids").alias("n_ids")).select(
+        "part", earlier(Window.orderBy("part")).alias("before_part"))  # a row for each writing task
+    starts = shards.select("part", "number", earlier(Window.partitionBy("part").orderBy("number")).alias("before")).join(parts, "part")
+    found = shards.select("part", "number", "seeds", "slots", "keys", "starts", "ids").mapInArrow(
+        _documents, "part int, number int, key long, inside long, n_tokens long, ids_crc32 long")
+    return found.join(starts, ["part", "number"]).select(
+        "key", (F.col("before_part") + F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def fetch(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
@@ -146,15 +162,13 @@ def fetch(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
     wanted = np.array(sorted(set(keys)), dtype=np.int64)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                own, starts = np.frombuffer(row["keys"], "<i8"), np.frombuffer(row["starts"], "<u8").astype(np.int64)
-                first = find_documents(wanted, np.frombuffer(row["seeds"], "<u4"), np.frombuffer(row["slots"], _SLOT))
-                for key, document in zip(wanted.tolist(), first.tolist()):
-                    while 0 <= document < len(own) and own[document] == key:
-                        ids = np.frombuffer(row["ids"], "<i4")[starts[document] : starts[document + 1]]
-                        yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([ids], pa.list_(pa.int32()))], names=["key", "ids"])
-                        document += 1
+        for _, own, starts, seeds, slots, raw in _shards(batches):
+            first = find_documents(wanted, seeds, slots)
+            for key, document in zip(wanted.tolist(), first.tolist()):
+                while 0 <= document < len(own) and own[document] == key:
+                    ids = np.frombuffer(raw, "<i4")[starts[document] : starts[document + 1]]
+                    yield pa.RecordBatch.from_arrays([pa.array([key]), pa.array([ids], pa.list_(pa.int32()))], names=["key", "ids"])
+                    document += 1
 
     inside = F.lit(False)
     for key in wanted.tolist():

@@ -225,13 +225,16 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 3000, longest: int = 2
     """Fit on at most ``most`` texts of each label, of at most ``longest`` characters.
 
     ``labels`` has ``doc_id`` and ``toxic``. Texts are taken in the order of a hash of ``doc_id``.
+    Where documents share an id, the first of their texts in string order is taken.
     """
     order = [F.xxhash64("doc_id"), "doc_id"]
-    known = docs.select("doc_id", "text").where(F.length("text") <= longest).join(
-        labels.select("doc_id", "toxic").dropna().distinct(), "doc_id")
-    ids = known.select("doc_id", "toxic")
-    some = ids.where("toxic = 1").orderBy(*order).limit(most).unionByName(ids.where("toxic = 0").orderBy(*order).limit(most))
-    rows = known.join(some, ["doc_id", "toxic"], "leftsemi").orderBy("doc_id", "text").toPandas()
+    marked = labels.select("doc_id", "toxic").dropna().distinct()
+    short = docs.where(F.length("text") <= longest).select("doc_id").join(marked, "doc_id", "leftsemi").distinct()
+    known = marked.join(short, "doc_id")
+    some = known.where("toxic = 1").orderBy(*order).limit(most).unionByName(known.where("toxic = 0").orderBy(*order).limit(most))
+    texts = docs.select("doc_id", "text").where(F.length("text") <= longest)
+    chosen = texts.join(F.broadcast(some), "doc_id")  # at most twice ``most`` ids
+    rows = chosen.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).orderBy("doc_id", "text").toPandas()
     return fit(rows["text"].tolist(), rows["toxic"].tolist())
 
 

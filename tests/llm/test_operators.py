@@ -148,6 +148,26 @@ def test_token_files_find_documents_by_key(spark, corpus, tmp_path):
         assert r.ids_crc32 == zlib.crc32(np.array(want[r.key], dtype="<u4").tobytes())
 
 
+def test_token_files_place_all_documents_in_order(spark, corpus, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_BYTES", 600)  # several shards in a task
+    tokenizer, at, want = Tokenizer.from_file(bpe.tokenizer_file("byte_bpe_50k.json")), 0, []
+    for key, text in sorted(odd_rows(), key=lambda r: (r[0] is not None, r[0] or 0)):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        want.append((key, at, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes())))
+        at += len(ids)
+    assert rows(token_files.document_token_files(spark, corpus)) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("name,keeps_blanks", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
+def test_remembered_words_encode_as_the_tokenizer_does(monkeypatch, name, keeps_blanks):
+    monkeypatch.setattr(bpe, "MOST_WORDS", 500)
+    draw, encoder = random.Random(4), bpe.WordEncoder(bpe.tokenizer_file(name), keeps_blanks)
+    letters = "abcXYZ  \n\t.,-!'7éÉİıßſǅσΣñªŉ中🙂\u0301\x1c"
+    texts = ["".join(draw.choice(letters) for _ in range(draw.randint(0, 14))) for _ in range(5000)]
+    want = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(b, "<i4").tolist() for b in encoder.encode(texts, most_words=1000)] == [e.ids for e in want]
+
+
 def test_toxic_words_are_learned_and_tolerate_inserted_characters():
     draw = random.Random(2)
     clean = [" ".join("".join(draw.choice(["ta", "ri", "no", "se", "lu"]) for _ in range(3)) for _ in range(30)) for _ in range(200)]
