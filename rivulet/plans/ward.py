@@ -259,6 +259,16 @@ FROM ends JOIN p ON p.patient_id = ends.patient_id AND p.t BETWEEN e - 60000 AND
 GROUP BY ALL
 """
 
+WINDOW_SLIDING_CLOSED_SQL = _BEATS_SQL + """
+, st AS (SELECT *, max(t) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS s FROM b),
+p AS (SELECT patient_id, t, coalesce(s, t) - 10000 AS line FROM st WHERE patient_id IS NOT NULL),
+ends AS (SELECT patient_id, t AS e FROM p WHERE t > line UNION SELECT patient_id, t + 60001 FROM p WHERE t + 60001 > line)
+SELECT ends.patient_id, make_timestamp((e - 60000) * 1000) AS window_start,
+       make_timestamp(e * 1000) AS window_end, count(*) AS beats
+FROM ends JOIN p ON p.patient_id = ends.patient_id AND p.t BETWEEN e - 60000 AND e AND e > p.line
+WHERE e + 10000 <= (SELECT max(t) FROM b) GROUP BY ALL
+"""
+
 WINDOW_SESSION_SQL = _BEATS_SQL + """
 , p AS (SELECT patient_id, t, seq, CASE WHEN t - lag(t) OVER (PARTITION BY patient_id ORDER BY t, seq) <= 60000
                                   THEN 0 ELSE 1 END AS brk

@@ -147,6 +147,14 @@ def start_page_views(spark: SparkSession, traffic: DataFrame, state: str, sink:
     return start_windowed(traffic, counter, checkpoint, available_now)
 
 
+def start_sliding_beats(spark: SparkSession, beats: DataFrame, state: str, sink: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Beats per patient and record-aligned one-minute window, each appended once after it closes."""
+    from rivulet.streaming.sliding import SlidingCounter
+
+    return _each_batch(beats, SlidingCounter("patient_id", 60_000, 10_000, "beats", state, sink), checkpoint, available_now)
+
+
 def start_heartbeat_alerts(spark: SparkSession, beats: DataFrame, patients: Callable[[], DataFrame],
                            rooms: Callable[[], DataFrame], state: str, sink: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
