@@ -319,3 +319,10 @@ n AS (SELECT DISTINCT e.local_day, e.day_end, c.value.department AS department F
 SELECT n.local_day, n.day_end, n.department, coalesce(sum(s.value.salary), 0) AS totalSalary, count(s.emp_no) AS headcount
 FROM n LEFT JOIN s ON s.day_end = n.day_end AND s.value.department = n.department GROUP BY ALL
 """
+
+DEPARTMENT_TOP_SALARY_SQL = _CHANGES_SQL + """
+, named AS (SELECT DISTINCT department FROM c WHERE NOT deleted AND department IS NOT NULL),
+r AS (SELECT department, salary, emp_no, row_number() OVER (PARTITION BY department ORDER BY salary DESC, emp_no) AS place
+      FROM last WHERE salary IS NOT NULL AND NOT isnan(salary))
+SELECT n.department, r.salary AS topSalary, r.emp_no FROM named n LEFT JOIN r ON r.department = n.department AND r.place = 1
+"""

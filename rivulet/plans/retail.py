@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.days import local_day, local_day_bounds
@@ -109,6 +109,20 @@ def business_days(purchases: DataFrame, zone: str = ZONE) -> DataFrame:
                     F.col("amount").cast("double"))
 
 
+def restated_revenue(purchases: DataFrame, zone: str = ZONE) -> DataFrame:
+    """Each local day's purchases and amount as known at the end of every day on which some for it were logged.
+
+    ``added`` is the amount that became known on ``report_day``. The running totals are taken over
+    days, of which one purchase day has few, not over purchases.
+    """
+    p = purchases.where(F.col("purchaseDate").isNotNull())
+    daily = p.groupBy(local_day(F.col("purchaseDate"), zone).alias("purchase_day"), local_day(F.col("ts"), zone).alias("report_day")).agg(
+        F.count(F.lit(1)).alias("new"), F.sum(amount(F.col("price"), F.col("quantity"))).alias("added"))
+    known = Window.partitionBy("purchase_day").orderBy("report_day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select("purchase_day", "report_day", F.col("added").cast("double"), F.sum("new").over(known).alias("purchases"),
+                        F.sum("added").over(known).cast("double").alias("amount"))
+
+
 def business_day_rows(purchases: DataFrame, as_of: str, offset_days: int, zone: str = ZONE) -> DataFrame:
     """Purchases of the local day ``offset_days`` from ``as_of``'s local day (half-open span)."""
     target = F.date_add(local_day(F.lit(as_of).cast("timestamp"), zone), offset_days)
@@ -250,6 +264,10 @@ def business_day_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return business_days(accepted(decode_purchases(_log(spark, base_dir))))
 
 
+def revenue_restated(spark: SparkSession, base_dir: str) -> DataFrame:
+    return restated_revenue(accepted(decode_purchases(_log(spark, base_dir))))
+
+
 def business_day_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     return business_day_rows(accepted(decode_purchases(_log(spark, base_dir))), "2024-05-10T12:00:00Z", -1)
 
@@ -362,6 +380,14 @@ SELECT local_day, local_day::TIMESTAMP - INTERVAL 2 HOUR AS day_start,
 FROM l GROUP BY local_day
 """
 
+REVENUE_RESTATED_SQL = _DECODE_SQL + """
+, l AS (SELECT (purchaseDate + INTERVAL 2 HOUR)::DATE AS purchase_day, (timezone('UTC', ts::TIMESTAMPTZ) + INTERVAL 2 HOUR)::DATE AS report_day,
+               price * quantity AS paid FROM acc WHERE purchaseDate IS NOT NULL),
+d AS (SELECT purchase_day, report_day, sum(paid) AS added FROM l GROUP BY ALL)
+SELECT d.purchase_day, d.report_day, any_value(d.added) AS added, count(*) AS purchases, sum(l.paid) AS amount
+FROM d JOIN l ON l.purchase_day = d.purchase_day AND l.report_day <= d.report_day GROUP BY d.purchase_day, d.report_day
+"""
+
 BUSINESS_DAY_SLICE_SQL = _DECODE_SQL + """
 SELECT seq, purchaseDate, customerId FROM acc
 WHERE purchaseDate >= TIMESTAMP '2024-05-08 22:00:00' AND purchaseDate < TIMESTAMP '2024-05-09 22:00:00'

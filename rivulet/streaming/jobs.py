@@ -187,6 +187,23 @@ def start_visitor_sessions(spark: SparkSession, traffic: DataFrame, counter, che
     return start_windowed(traffic, counter, checkpoint, available_now)
 
 
+def start_session_changes(spark: SparkSession, traffic: DataFrame, state: str, sink: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Visits per address, written as they close, withdrawn and replaced when late requests change them."""
+    from rivulet.streaming.session_changes import SessionChanges
+
+    return _each_batch(traffic, SessionChanges("remoteAddress", 60_000, state, sink), checkpoint, available_now)
+
+
+def start_top_salaries(spark: SparkSession, changes: DataFrame, state: str, sink: str, checkpoint: str,
+                       available_now: bool = True) -> StreamingQuery:
+    """Each department's highest current salary and its earner, written again when they may have changed."""
+    from rivulet.streaming.top_earners import merge_slot_tops, slot_tops
+
+    use_rocksdb(spark)
+    return _each_batch(slot_tops(changes), lambda b, e: merge_slot_tops(b, e, state, sink), checkpoint, available_now)
+
+
 def start_names_with_address(spark: SparkSession, names: DataFrame, addresses: DataFrame, state: str, sink: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Each name record with the address current at its time, written again when an address read later corrects it."""
