@@ -7,6 +7,9 @@ angles to a reference, which bounds their cosine and, with the norms, their scor
 of their nearest reference and angle, so that 256 rows in a row, a window, have angles alike. Only
 windows whose bounds overlap the scores that an anchor still looks for are scored.
 
+Anchors are dealt into groups and rows into shares, both of bounded size. One task lets a group meet a
+share, and returns no more than the best rows of the share for each anchor.
+
 Rows without an id or a label take no part, nor do those whose vector is null or has a null or non-finite
 component. Of rows with one id the least counts. Shorter vectors end in zeros. Scores are exact up to 2^53.
 """
@@ -28,6 +31,9 @@ REFERENCES = 16
 WINDOW = 256
 BLOCK = 4096  # rows that are kept and moved together
 ANCHORS = 512  # anchors that meet a block at once
+SHARE = 1 << 15  # rows that one task looks through
+GROUP = 1 << 15  # anchors that one task looks for
+_HELD = 1 << 17  # rows found that are kept before the best are picked
 _SLACK = 1e-6  # radians: more than the angles' rounding errors
 _BLOCK_SCHEMA = "block long, ids binary, labels binary, vectors binary, angles binary, ranges binary"
 
@@ -81,19 +87,23 @@ def _packer(references: np.ndarray, size: int):
     return pack
 
 
-def _blocks(rows: DataFrame, references: np.ndarray, size: int, path: str) -> DataFrame:
-    """Write rows in blocks, in the order of the nearest reference and the angle to it. ``ranges`` may be missing."""
-    directions = references / np.maximum(np.linalg.norm(references, axis=1), 1e-300)[:, None]
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+def _placer(references: np.ndarray):
+    """Add the nearest reference and the angle to it."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            angles = _angles(_matrix(batch["vector"]), references)
+            near = angles.argmin(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near), pa.array(angles[np.arange(len(near)), near])],
+                                             names=[*batch.schema.names, "near", "angle"])
+    return place
 
-    def cosine(direction: np.ndarray) -> Column:
-        held = F.array(*[F.lit(float(x)) for x in direction])
-        return F.aggregate(F.zip_with("vector", held, lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0), lambda s, x: s + x)
 
-    nearest = F.array_max(F.array(*[F.struct(cosine(d).alias("c"), F.lit(i).alias("i")) for i, d in enumerate(directions)]))
+def _blocks(rows: DataFrame, references: np.ndarray, size: int, path: str) -> DataFrame:
+    """Write rows in blocks, in the order of the nearest reference and the angle to it. ``ranges`` may be missing."""
     if "ranges" not in rows.columns:
         rows = rows.withColumn("ranges", F.array().cast("array<double>"))
-    placed = rows.withColumn("near", nearest).withColumn("angle", F.try_divide(F.col("near.c"), norm)).withColumn("near", F.col("near.i"))
+    placed = rows.select("id", "label", "vector", "ranges").mapInArrow(
+        _placer(references), "id long, label long, vector array<double>, ranges array<double>, near long, angle double")
     ordered = placed.repartitionByRange("near", "angle", "id").sortWithinPartitions("near", "angle", "id")
     ordered.select("id", "label", "vector", "ranges").mapInArrow(_packer(references, size), _BLOCK_SCHEMA).write.parquet(path)
     return rows.sparkSession.read.schema(_BLOCK_SCHEMA).parquet(path)
@@ -104,67 +114,86 @@ class _Best:
 
     def __init__(self, ranges: int, most: int):
         self.most, self.least = most, np.full(ranges, -np.inf)
-        self.range, self.score, self.id = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        self.found, self.held = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))], 0
 
     def add(self, range_: np.ndarray, score: np.ndarray, id_: np.ndarray) -> None:
-        range_, score, id_ = (np.concatenate(x) for x in ((self.range, range_), (self.score, score), (self.id, id_)))
+        self.found.append((range_, score, id_))
+        self.held += len(id_)
+        if self.held > _HELD:
+            self.pick()
+
+    def pick(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Forget all but the best: their ranges, scores and ids."""
+        range_, score, id_ = (np.concatenate(x) for x in zip(*self.found))
         order = np.lexsort((id_, -score, range_))
         range_ = range_[order]
         rank = np.arange(len(order)) - np.searchsorted(range_, range_)
-        kept = order[rank < self.most]
-        last = order[rank == self.most - 1]
-        self.least[range_[rank == self.most - 1]] = score[last]
-        self.range, self.score, self.id = range_[rank < self.most], score[kept], id_[kept]
-
-
-def _search(n_references: int, same_label: bool, most: int):
-    """For pairs of an anchor block and a block: ``anchor, slot, id, score`` of the best rows in each range."""
-    def read(row: dict) -> tuple[np.ndarray, ...]:
-        ids, labels = (np.frombuffer(row[c], np.int64) for c in ("ids", "labels"))
-        return ids, labels, *[np.frombuffer(row[c], np.float64).reshape(len(ids), -1) for c in ("vectors", "angles", "ranges")]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                ids, labels, vectors, angles, ranges = read({c: row[f"a_{c}"] for c in ("ids", "labels", "vectors", "angles", "ranges")})
-                others = read({c: row[c] for c in ("ids", "labels", "vectors", "angles", "ranges")})
-                width = max(vectors.shape[1], others[2].shape[1])
-                vectors, theirs = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (vectors, others[2]))
-                low, high = ranges[:, ::2], ranges[:, 1::2]  # not a number where an anchor has fewer ranges
-                slots, norms = low.shape[1], np.linalg.norm(vectors, axis=1)
-                best = _Best(low.size, most)
-                for at in range(0, len(theirs), WINDOW):
-                    own, near = theirs[at : at + WINDOW], others[3][at : at + WINDOW]
-                    sizes = np.linalg.norm(own, axis=1)
-                    down, up = near.min(0) - _SLACK, near.max(0) + _SLACK
-                    closest = np.maximum(np.maximum(down - angles, angles - up), 0).max(1)
-                    farthest = np.minimum(np.minimum(angles + up, 2 * np.pi - angles - down), np.pi).min(1)
-                    top, bottom = np.cos(closest), np.cos(farthest)
-                    top = norms * np.where(top > 0, sizes.max(), sizes.min()) * top + 1
-                    bottom = norms * np.where(bottom > 0, sizes.min(), sizes.max()) * bottom - 1
-                    wanted = np.maximum(low, best.least.reshape(low.shape))
-                    some = np.flatnonzero(((top[:, None] >= wanted) & (bottom[:, None] <= high)).any(1))
-                    if not len(some):
-                        continue
-                    scores = vectors[some] @ own.T
-                    fits = (labels[some, None] == others[1][at : at + WINDOW]) == same_label
-                    fits &= ids[some, None] != others[0][at : at + WINDOW]
-                    for slot in range(slots):
-                        a, b = np.nonzero(fits & (scores >= wanted[some, slot, None]) & (scores <= high[some, slot, None]))
-                        best.add(some[a] * slots + slot, scores[a, b], others[0][at + b])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[best.range // slots]), pa.array(best.range % slots), pa.array(best.id),
-                     pa.array(np.clip(best.score, -2.0**63, 2.0**63 - 1024).astype(np.int64))], names=["anchor", "slot", "id", "score"])
+        kept, last = order[rank < self.most], rank == self.most - 1
+        self.least[range_[last]] = score[order[last]]
+        self.found, self.held = [(range_[rank < self.most], score[kept], id_[kept])], 0
+        return self.found[0]
+
+
+def _read(table: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+    """The blocks of a table: ``ids, labels, vectors, angles, ranges``."""
+    for i in range(len(table)):
+        ids, labels, *rest = (table[c][i].as_buffer() for c in ("ids", "labels", "vectors", "angles", "ranges"))
+        ids = np.frombuffer(ids, np.int64)
+        yield ids, np.frombuffer(labels, np.int64), *[np.frombuffer(x, np.float64).reshape(len(ids), -1) for x in rest]
+
+
+def _search(same_label: bool, most: int):
+    """For a group of anchors and a share of the rows: ``anchor, slot, id, score`` of the best rows in each range."""
+    def look(anchors: tuple[np.ndarray, ...], rows: pa.Table) -> pa.Table:
+        ids, labels, vectors, angles, ranges = anchors
+        low, high = ranges[:, ::2], ranges[:, 1::2]  # not a number where an anchor has fewer ranges
+        slots, norms = low.shape[1], np.linalg.norm(vectors, axis=1)
+        best = _Best(low.size, most)
+        for their_ids, their_labels, theirs, their_angles, _ in _read(rows):
+            width = max(vectors.shape[1], theirs.shape[1])
+            vectors, theirs = (np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (vectors, theirs))
+            for at in range(0, len(theirs), WINDOW):
+                own, near = theirs[at : at + WINDOW], their_angles[at : at + WINDOW]
+                sizes = np.linalg.norm(own, axis=1)
+                down, up = near.min(0) - _SLACK, near.max(0) + _SLACK
+                closest = np.maximum(np.maximum(down - angles, angles - up), 0).max(1)
+                farthest = np.minimum(np.minimum(angles + up, 2 * np.pi - angles - down), np.pi).min(1)
+                top, bottom = np.cos(closest), np.cos(farthest)
+                top = norms * np.where(top > 0, sizes.max(), sizes.min()) * top + 1
+                bottom = norms * np.where(bottom > 0, sizes.min(), sizes.max()) * bottom - 1
+                wanted = np.maximum(low, best.least.reshape(low.shape))
+                some = np.flatnonzero(((top[:, None] >= wanted) & (bottom[:, None] <= high)).any(1))
+                if not len(some):
+                    continue
+                scores = vectors[some] @ own.T
+                lowest, highest = np.fmin.reduce(wanted[some], 1), np.fmax.reduce(high[some], 1)
+                a, b = np.nonzero((scores >= lowest[:, None]) & (scores <= highest[:, None]))
+                fits = ((labels[some[a]] == their_labels[at + b]) == same_label) & (ids[some[a]] != their_ids[at + b])
+                a, b = a[fits], b[fits]
+                score, a = scores[a, b], some[a]
+                i, slot = np.nonzero((score[:, None] >= wanted[a]) & (score[:, None] <= high[a]))
+                best.add(a[i] * slots + slot, score[i], their_ids[at + b[i]])
+        range_, score, id_ = best.pick()
+        return pa.table({"anchor": ids[range_ // slots], "slot": range_ % slots, "id": id_,
+                         "score": np.clip(score, -2.0**63, 2.0**63 - 1024).astype(np.int64)})
+
+    def search(anchors: pa.Table, rows: pa.Table) -> pa.Table:
+        none = pa.table({c: pa.array([], pa.int64()) for c in ("anchor", "slot", "id", "score")})
+        return pa.concat_tables([none, *(look(block, rows) for block in _read(anchors))])
     return search
 
 
-def _best(anchors: DataFrame, blocks: DataFrame, n_blocks: int, same_label: bool, most: int) -> DataFrame:
-    """Let every anchor block meet every block, and rank what they find."""
-    own = anchors.select(*[F.col(c).alias(f"a_{c}") for c in anchors.columns if c != "block"],
-                         F.explode(F.sequence(F.lit(0), F.lit(max(n_blocks - 1, 0)))).alias("share"))
-    pairs = own.join(blocks.withColumn("share", F.pmod(F.xxhash64("block"), F.lit(max(n_blocks, 1))).cast("int")), "share").drop("share", "block")
-    found = pairs.mapInArrow(_search(REFERENCES, same_label, most), "anchor long, slot long, id long, score long")
+def _best(anchors: DataFrame, blocks: DataFrame, same_label: bool, most: int) -> DataFrame:
+    """Let every group of anchors meet every share of the rows, and rank what they find."""
+    def parts(d: DataFrame, size: int) -> int:
+        return -(-(d.agg(F.sum(F.octet_length("ids"))).first()[0] or 8) // (8 * size))
+
+    groups, shares = parts(anchors, GROUP), parts(blocks, SHARE)
+    dealt = lambda n: F.pmod(F.xxhash64("block"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    own = anchors.withColumn("group", dealt(groups)).withColumn("share", every(shares)).groupBy("group", "share")
+    theirs = blocks.withColumn("share", dealt(shares)).withColumn("group", every(groups)).groupBy("group", "share")
+    found = own.cogroup(theirs).applyInArrow(_search(same_label, most), "anchor long, slot long, id long, score long")
     order = Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
 
@@ -180,12 +209,11 @@ def mine(rows: DataFrame, is_anchor: Column, positives: int = 5, negatives: int
     some = rows.orderBy(F.xxhash64("id"), "id").limit(REFERENCES).select("vector").toArrow()["vector"].combine_chunks()
     references = _matrix(some) if len(some) else np.zeros((1, 1))
     blocks = _blocks(rows, references, BLOCK, f"{path}/rows")
-    n_blocks = blocks.count()
 
     anchors = rows.where(is_anchor)
     open_range = F.array(F.lit(float("-inf")), F.lit(float("inf")))
     first = _blocks(anchors.withColumn("ranges", open_range), references, ANCHORS, f"{path}/anchors")
-    _best(first, blocks, n_blocks, True, positives).write.parquet(f"{path}/positives")
+    _best(first, blocks, True, positives).write.parquet(f"{path}/positives")
     good = spark.read.parquet(f"{path}/positives").select(
         F.col("anchor").alias("anchor_id"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score"), (F.col("rank") - 1).alias("slot"))
 
@@ -195,6 +223,6 @@ def mine(rows: DataFrame, is_anchor: Column, positives: int = 5, negatives: int
         F.sort_array(F.collect_list(F.struct("slot", ends.alias("ends")))), lambda x: x["ends"])).alias("ranges"))
     looking = anchors.join(ranges, anchors["id"] == ranges["anchor_id"]).select("id", "label", "vector", "ranges")
     second = _blocks(looking, references, ANCHORS, f"{path}/looking")
-    found = _best(second, blocks, n_blocks, False, negatives)
+    found = _best(second, blocks, False, negatives)
     return good.join(found.withColumnRenamed("anchor", "anchor_id"), ["anchor_id", "slot"]).select(
         "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -26,6 +26,9 @@ def test_equals_all_scores(spark, monkeypatch, block):
     monkeypatch.setattr(hard_negatives, "BLOCK", block)
     monkeypatch.setattr(hard_negatives, "ANCHORS", 7)
     monkeypatch.setattr(hard_negatives, "WINDOW", 16)
+    monkeypatch.setattr(hard_negatives, "SHARE", 130)
+    monkeypatch.setattr(hard_negatives, "GROUP", 25)
+    monkeypatch.setattr(hard_negatives, "_HELD", 50)
     dice = np.random.default_rng(block)
     centres = dice.normal(size=(6, 8))
     vectors = (centres[dice.integers(0, 6, 400)] + dice.normal(size=(400, 8)) / 3).astype(np.float32)
@@ -39,6 +42,18 @@ def test_equals_all_scores(spark, monkeypatch, block):
     assert sorted(map(tuple, mine(usable_rows(frame), F.col("id") % 10 == 0).collect())) == plain(ids, labels, vectors)
 
 
+def test_a_share_returns_only_its_best(spark, tmp_path):
+    """However many blocks the rows lie in, a task keeps one list of the best."""
+    dice = np.random.default_rng(1)
+    rows = [(i, i % 2, [float(x) for x in dice.integers(-9, 9, 4)]) for i in range(200)]
+    frame = spark.createDataFrame(rows, "id long, label long, vector array<double>")
+    references = np.eye(4)
+    anchors = frame.where("id < 4").withColumn("ranges", F.array(F.lit(float("-inf")), F.lit(float("inf"))))
+    own, blocks = (hard_negatives._blocks(d, references, 5, f"{tmp_path}/{n}").toArrow() for n, d in enumerate((anchors, frame)))
+    assert len(blocks) >= 40
+    assert len(hard_negatives._search(True, 5)(own, blocks)) == 4 * 5
+
+
 def test_short_vectors_end_in_zeros_and_no_rows_give_none(spark):
     rows = [(0, [1.0, 1.0], 1), (1, [1.0], 1), (2, [0.5, 0.0, 3.0], 2), (3, [], 2)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
