@@ -15,12 +15,14 @@ from rivulet.operators.records import distinct_records, table_max, with_stream_t
 from rivulet.operators.scan import TIME_BUCKET_MS, Agg, prefix_aggregate, time_bucket
 from rivulet.operators.windows import (closed, hopping_windows, session_counts, sliding_counts,
                                        windowed_counts)
+from rivulet.session import size_tasks
 from rivulet.sources.logs import read_log
 
 MINUTE_MS = 60_000
 
 
 def _beats(spark: SparkSession, base_dir: str) -> DataFrame:
+    size_tasks(spark)
     return read_log(spark, base_dir, "heartbeats").select("seq", "ts", "patient_id")
 
 
