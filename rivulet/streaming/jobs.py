@@ -15,7 +15,7 @@ from rivulet.functions.retail import reward_points
 from rivulet.plans.retail import masked_stream
 from rivulet.plans.text import word_counts
 from rivulet.streaming import epoch_state
-from rivulet.streaming.stateful import (merge_champions, merge_group_totals, regroup_deltas, running_sums,
+from rivulet.streaming.stateful import (merge_champions, merge_staff, running_sums,
                                         shot_progress, use_rocksdb)
 
 
@@ -68,10 +68,8 @@ def start_sales_champion(spark: SparkSession, sales: DataFrame, state: str, sink
 
 def start_department_payroll(spark: SparkSession, changes: DataFrame, state: str, sink: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
-    """Signed department deltas (keyed state), then department totals merged per batch."""
-    use_rocksdb(spark)
-    return _each_batch(regroup_deltas(changes), lambda b, e: merge_group_totals(b, e, state, sink), checkpoint,
-                       available_now)
+    """Department totals, corrected per batch by what its employees had before."""
+    return _each_batch(changes, lambda b, e: merge_staff(b, e, state, sink), checkpoint, available_now)
 
 
 def start_word_count(spark: SparkSession, lines: DataFrame, sink: str, checkpoint: str,

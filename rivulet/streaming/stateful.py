@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from rivulet.operators.changelog import change_rows, regroup_deltas
 from rivulet.streaming import epoch_state
 
+#: Stands for the ``seq`` of what earlier batches left: smaller than any other.
+KEPT = -(2**63)
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -111,34 +114,6 @@ class ShotMachine(StatefulProcessor):
         pass
 
 
-class RegroupDeltas(StatefulProcessor):
-    """Keeps each key's last value; emits a -1 row for the old group and a +1 row for the new."""
-
-    STATE = T.StructType([T.StructField("live", T.BooleanType()), T.StructField("group", T.StringType()),
-                          T.StructField("amount", T.DoubleType())])
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", self.STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows)
-        prev = tuple(self.last.get()) if self.last.exists() else None
-        out = []
-        for seq, deleted, group, amount in zip(pdf["seq"], pdf["deleted"], pdf["department"], pdf["salary"]):
-            group, amount = _none(group), _none(amount)
-            if prev is not None and prev[0] and prev[1] is not None:
-                out.append((int(seq), -1, key[0], prev[1], prev[2]))
-            if not deleted and group is not None:
-                out.append((int(seq), 1, key[0], group, amount))
-            prev = (not deleted, None if deleted else group, None if deleted else amount)
-        if prev is not None:
-            self.last.update(prev)
-        yield pd.DataFrame(out, columns=["seq", "sign", "emp_no", "department", "salary"])
-
-    def close(self) -> None:
-        pass
-
-
 def running_sums(rows: DataFrame, key: str, value: str, out: str, carry: list[str]) -> DataFrame:
     """Streaming per-key running total of ``value`` (``carry`` columns passed through)."""
     integral = isinstance(rows.schema[value].dataType, (T.LongType, T.IntegerType))
@@ -159,32 +134,40 @@ def shot_progress(shots: DataFrame, min_best: int | None = 8) -> DataFrame:
     return s.groupBy("player").transformWithStateInPandas(ShotMachine(min_best=min_best), schema, "Append", "None")
 
 
-def regroup_deltas(changes: DataFrame) -> DataFrame:
-    """Streaming signed department deltas from an employee changelog stream."""
-    c = changes.where(F.col("emp_no").isNotNull()).select(
-        "seq", "emp_no", F.col("value").isNull().alias("deleted"), F.col("value.department").alias("department"),
-        F.col("value.salary").alias("salary"))
-    schema = "seq long, sign int, emp_no string, department string, salary double"
-    return c.groupBy("emp_no").transformWithStateInPandas(RegroupDeltas(), schema, "Append", "None")
+def merge_staff(batch: DataFrame, epoch: int, state_root: str, sink_root: str) -> None:
+    """Add one batch of employee changes to the department totals and write the departments it touched.
+
+    The live employees are kept as a table. Those that the batch changes enter it as changes before all
+    others, so that their old values are taken back; all employees of a batch are worked on at once.
+    """
+    fields = ["department", "salary"]
+    changes = change_rows(batch, "emp_no", fields)
+    last = epoch_state.previous(batch.sparkSession, f"{state_root}/staff", epoch)
+    known = changes.limit(0) if last is None else last.select(F.lit(KEPT).alias("seq"), "emp_no", F.lit(False).alias("deleted"), *fields)
+    newest = known.unionByName(changes).groupBy("emp_no").agg(F.max_by(F.struct("deleted", *fields), "seq").alias("row"))
+    epoch_state.write(newest.where(~F.col("row.deleted") & F.col("row.department").isNotNull()).select(
+        "emp_no", *[f"row.{f}" for f in fields]), f"{state_root}/staff", epoch)
+    before = known.join(changes.select("emp_no").distinct(), "emp_no", "left_semi")
+    deltas = regroup_deltas(before.unionByName(changes), "emp_no", "department", fields).where(F.col("seq") > KEPT)
+    merge_group_totals(deltas, epoch, f"{state_root}/totals", sink_root)
 
 
 def merge_group_totals(batch: DataFrame, epoch: int, state_root: str, sink_root: str) -> None:
     """Add one batch of signed deltas to the per-department totals and write the changed departments.
 
-    The batch is partially aggregated per department before any shuffle.
+    The batch is read once, and partially aggregated per department before any shuffle.
     """
     spark = batch.sparkSession
-    part = batch.groupBy("department").agg(
+    merged = batch.groupBy("department").agg(
         F.sum(F.col("sign") * F.coalesce(F.col("salary"), F.lit(0.0))).alias("totalSalary"),
-        F.sum(F.col("sign").cast("long")).alias("headcount"))
+        F.sum(F.col("sign").cast("long")).alias("headcount")).withColumn("changed", F.lit(True))
     prev = epoch_state.previous(spark, state_root, epoch)
-    merged = part if prev is None else prev.unionByName(part)
+    if prev is not None:
+        merged = merged.unionByName(prev.withColumn("changed", F.lit(False)))
     totals = merged.groupBy("department").agg(F.sum("totalSalary").alias("totalSalary"),
-                                              F.sum("headcount").alias("headcount"))
+                                              F.sum("headcount").alias("headcount"), F.max("changed").alias("changed"))
     epoch_state.write(totals, state_root, epoch)
-    written = spark.read.parquet(f"{state_root}/{epoch_state.EPOCH}={epoch}")
-    changed = written.join(part.select("department"), "department", "left_semi")
-    changed.write.mode("overwrite").parquet(f"{sink_root}/{epoch_state.EPOCH}={epoch}")
+    epoch_state.write(epoch_state.at(spark, state_root, epoch).where("changed").drop("changed"), sink_root, epoch)
 
 
 def merge_champions(batch: DataFrame, epoch: int, state_root: str, sink_root: str) -> None:
