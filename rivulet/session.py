@@ -14,8 +14,8 @@ PARTITIONS_CONF = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SHUFFLE_PARTITIONS = 1000
 #: Shuffled bytes that one task takes in.
 TASK_BYTES = "8m"
-#: Bytes of log files that one task reads.
-READ_BYTES = "32m"
+#: Bytes of log files that one task reads. Its rows are all held until they are shuffled, and take up to 30 times the room.
+READ_BYTES = "4m"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
