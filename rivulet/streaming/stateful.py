@@ -139,10 +139,18 @@ def merge_staff(batch: DataFrame, epoch: int, state_root: str, sink_root: str) -
 
     The live employees are kept as a table. Those that the batch changes enter it as changes before all
     others, so that their old values are taken back; all employees of a batch are worked on at once.
+    The batch is read once and kept meanwhile.
     """
+    changes = change_rows(batch, "emp_no", ["department", "salary"]).persist()
+    try:
+        _merge_changes(changes, epoch, state_root, sink_root)
+    finally:
+        changes.unpersist()
+
+
+def _merge_changes(changes: DataFrame, epoch: int, state_root: str, sink_root: str) -> None:
     fields = ["department", "salary"]
-    changes = change_rows(batch, "emp_no", fields)
-    last = epoch_state.previous(batch.sparkSession, f"{state_root}/staff", epoch)
+    last = epoch_state.previous(changes.sparkSession, f"{state_root}/staff", epoch)
     known = changes.limit(0) if last is None else last.select(F.lit(KEPT).alias("seq"), "emp_no", F.lit(False).alias("deleted"), *fields)
     newest = known.unionByName(changes).groupBy("emp_no").agg(F.max_by(F.struct("deleted", *fields), "seq").alias("row"))
     epoch_state.write(newest.where(~F.col("row.deleted") & F.col("row.department").isNotNull()).select(

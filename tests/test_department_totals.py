@@ -26,3 +26,16 @@ def test_batches_take_back_what_employees_had_before(spark, tmp_path):
     assert {r[0] for r in spark.read.parquet(f"{sink}/epoch=2").collect()} == {"Y"}
     # employees are kept as a table, which all tasks share, not one by one
     assert {r["emp_no"] for r in spark.read.parquet(f"{state}/staff/epoch=2").collect()} == {"b", "c"}
+
+
+def test_a_batch_is_read_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(row):
+        reads.add(1)
+        return row
+
+    rows = [_change(0, "a", "X", 10.0), _change(1, "b", "X", 5.0), _change(2, "a", "Y", 1.0)]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(read), SCHEMAS["employee_changes"])
+    merge_staff(batch, 0, f"{tmp_path}/state", f"{tmp_path}/sink")
+    assert reads.value == len(rows)
