@@ -94,6 +94,7 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, keeps_blanks: bool):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread keeps memory of its own
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -151,7 +152,7 @@ class WordEncoder:
         known = self.words.get(word)
         return known if known is not None else array("i", encode_unbroken(self.tokenizer, word)).tobytes()
 
-    def encode(self, texts: Iterable[str | None], most_words: int = 300_000) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None], most_words: int = 40_000) -> Iterator[bytes]:
         """The ids of each text."""
         held: list[list[str]] = []
         size = 0

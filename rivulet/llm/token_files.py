@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.bpe import WordEncoder, tokenizer_file
-from rivulet.llm.columns import known_id, plain_id
+from rivulet.llm.columns import known_id, plain_id, small_batches
 from rivulet.session import new_work_dir
 
 END = 0
@@ -178,6 +178,7 @@ def fetch(spark: SparkSession, path: str, keys: list[int]) -> DataFrame:
 
 def document_token_files(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Write the token files of all documents, then find each document in them."""
+    small_batches(spark)
     path = new_work_dir(spark, "token-files") + "/shards"
     write_tokens(spark.read.parquet(f"{base_dir}/documents.parquet"), tokenizer or tokenizer_file("byte_bpe_50k.json"), path)
     return read_summary(spark, path).select(plain_id("key").alias("doc_id"), "start", "n_tokens", "ids_crc32")

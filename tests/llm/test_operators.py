@@ -168,6 +168,13 @@ def test_remembered_words_encode_as_the_tokenizer_does(monkeypatch, name, keeps_
     assert [np.frombuffer(b, "<i4").tolist() for b in encoder.encode(texts, most_words=1000)] == [e.ids for e in want]
 
 
+def test_the_encoder_holds_few_texts_at_a_time():
+    read = []
+    texts = (read.append(i) or "amber basil " * 50 for i in range(1000))
+    next(bpe.WordEncoder(bpe.tokenizer_file("word_bpe_49k.json"), False).encode(texts))
+    assert len(read) < 500
+
+
 def test_toxic_words_are_learned_and_tolerate_inserted_characters():
     draw = random.Random(2)
     clean = [" ".join("".join(draw.choice(["ta", "ri", "no", "se", "lu"]) for _ in range(3)) for _ in range(30)) for _ in range(200)]
