@@ -16,9 +16,11 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,8 +34,12 @@ LONG_WORD, MOST_WORDS = 64, 150_000
 #: Tokens in a row that must agree at a join.
 AGREE = 3
 #: Latin letters, perhaps behind one blank, and the marks after them, which every tokenizer served here encodes apart.
-#: No apostrophes, which can begin a unit with letters, and no dotted capital I, whose lower case ends in a mark.
-_LATIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+#: The same may follow on a new line. No apostrophes, which can begin a unit with letters, and no dotted capital I, whose
+#: lower case ends in a mark.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-įı-ɏ]+", r"[!-&(-/:-@\[-`{-~]*"
+_LATIN = re.compile(f"( ?{_LETTERS})({_MARKS})(?:(\n)({_LETTERS})({_MARKS}))?").fullmatch
+#: Parts words where they are cut. No UTF-8 text has this byte.
+_CUT = b"\xff"
 
 Token = tuple[int, int, int]  # id, first and last character
 
@@ -77,13 +83,27 @@ def encode_unbroken(tokenizer: Tokenizer, text: str, piece: int = PIECE) -> list
     return [t[0] for t in parts[0][2]]
 
 
-def _byte_letters() -> dict[int, int]:
+def _byte_letters() -> np.ndarray:
     """How byte-level vocabularies spell bytes: printable ones as themselves, the others as letters from U+0100 on.
 
-    The line feed is left out, as it parts words here.
+    The line feed is left as it is, as it parts words here.
     """
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    return {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in printable) if byte != 0x0A}
+    letters = np.arange(0x100, dtype="<u2")
+    others = [b for b in range(0x100) if b not in printable]
+    letters[others] = 0x100 + np.arange(len(others))
+    letters[0x0A] = 0x0A
+    return letters
+
+
+@lru_cache(maxsize=1)
+def _load(path: str) -> Tokenizer:
+    """A tokenizer for all tasks of this process: reading the file takes time, and far more memory than what it yields."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread keeps memory of its own
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 class WordEncoder:
@@ -94,23 +114,20 @@ class WordEncoder:
     """
 
     def __init__(self, path: str, keeps_blanks: bool):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread keeps memory of its own
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = _load(path)
         self.model, self.spelling = self.tokenizer.model, _byte_letters()
         self.keeps_blanks = keeps_blanks
         self.words: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    def split(self, text: str) -> list[str]:
-        """Cut a text into words that can be encoded on their own."""
+    def split(self, texts: pa.Array) -> pa.Array:
+        """Cut texts into words that can be encoded on their own."""
+        texts = texts.cast(pa.large_binary())
         if not self.keeps_blanks:
-            return [w for w in text.replace("\n", " ").split(" ") if w]
-        if "  " in text:  # a run of blanks gives its last one to the next word, so it can't be cut here
-            return [text]
-        first, *rest = text.split(" ")
-        return [first, *[" " + w for w in rest]] if first else [" " + w for w in rest]
+            return pc.split_pattern(pc.replace_substring(texts, b"\n", b" "), b" ")
+        # a run of blanks gives its last one to the next word, so texts with one can't be cut here
+        cut = pc.replace_substring(texts, b" ", _CUT + b" ")
+        return pc.split_pattern(pc.if_else(pc.match_substring(texts, b"  "), texts, cut), _CUT)
 
     def learn(self, words: set[str]) -> None:
         """Make sure that all these words can be looked up, but for long ones."""
@@ -118,33 +135,38 @@ class WordEncoder:
         if len(known) > MOST_WORDS:
             self.older = older = known
             self.words = known = {}
-        marked: list[tuple[str, str, str]] = []
+        marked: list[tuple[str, tuple[str, ...]]] = []
         latin: set[str] = set()
         other: set[str] = set()
         for word in words.difference(known):
             if word in older:
                 known[word] = older[word]
             elif len(word) <= LONG_WORD:
-                if parts := _LATIN(word):
-                    letters, marks = parts.groups()
+                if word.isascii() and word.removeprefix(" ").isalpha():
+                    latin.add(word)
+                elif found := _LATIN(word):
+                    letters, marks, line, more, last = parts = found.groups("")
                     latin.add(letters)
-                    if marks:
-                        marked.append((word, letters, marks))
+                    if marks or line:
+                        marked.append((word, parts))
+                        latin.update([more] if more else [])
+                        other.update((marks, line, last))
                 else:
                     other.add(word)
         self._learn_latin(list(latin.difference(known)))
-        other.update([marks for _, _, marks in marked if marks not in known])
-        whole = list(other)
+        whole = list(other.difference(known))
         for i in range(0, len(whole), 5000):  # the library's results take far more memory than the ids
             part = whole[i : i + 5000]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
             known.update(zip(part, [array("i", e.ids).tobytes() for e in encoded]))
-        known.update([(word, known[letters] + known[marks]) for word, letters, marks in marked])
+        known[""] = b""
+        known.update([(word, b"".join([known[part] for part in parts])) for word, parts in marked])
 
     def _learn_latin(self, words: list[str]) -> None:
         """Latin letters make one unit of the tokenizer, so its model takes them as they are, which is faster."""
         text = "\n".join(words)
-        spelled = (text if self.keeps_blanks else text.lower()).encode().decode("latin-1").translate(self.spelling)
+        plain = np.frombuffer((text if self.keeps_blanks else text.lower()).encode(), dtype=np.uint8)
+        spelled = self.spelling[plain].tobytes().decode("utf-16-le")
         tokenize = self.model.tokenize
         self.words.update(zip(words, [array("i", [t.id for t in tokenize(w)]).tobytes() for w in spelled.split("\n")]))
 
@@ -154,24 +176,28 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[str | None], most_words: int = 40_000) -> Iterator[bytes]:
         """The ids of each text."""
-        held: list[list[str]] = []
+        held: list[str] = []
         size = 0
 
         def flush() -> Iterator[bytes]:
-            self.learn(set().union(*held))
-            for words in held:
-                try:
-                    yield b"".join(map(self.words.__getitem__, words))
-                except KeyError:  # it has a long word
-                    yield b"".join(map(self.get, words))
+            words = self.split(pa.array(held, pa.large_string()))
+            found = words.flatten().dictionary_encode()
+            distinct = found.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+            self.learn(set(distinct))
+            ids = pa.array(map(self.get, distinct), pa.large_binary()).take(found.indices)
+            _, ends, body = ids.buffers()
+            bounds = np.frombuffer(ends, dtype=np.int64)[words.offsets.to_numpy()].tolist()
+            for a, b in zip(bounds, bounds[1:]):
+                yield body[a:b].to_pybytes() if b > a else b""
 
         for text in texts:
-            held.append(self.split(text or ""))
-            size += len(held[-1])
+            held.append(text or "")
+            size += 1 + held[-1].count(" ")
             if size > most_words:
                 yield from flush()
                 held, size = [], 0
-        yield from flush()
+        if held:
+            yield from flush()
 
 
 def tokenizer_file(name: str) -> str:

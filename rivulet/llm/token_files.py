@@ -12,6 +12,7 @@ and are found together. A null key counts as the smallest.
 from __future__ import annotations
 
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +27,8 @@ from rivulet.session import new_work_dir
 
 END = 0
 SHARD_BYTES = 2 << 20
+#: Words that are encoded together, about 6 MB of text. Most words of a text are in others too, and are encoded once for all.
+TOGETHER = 1_000_000
 SHARD = ("part int, number int, first_key long, last_key long, n_ids long, "
          "seeds binary, slots binary, keys binary, starts binary, ids binary")
 _SLOT = np.dtype([("fingerprint", "<u4"), ("document", "<u4")])
@@ -84,6 +87,13 @@ def _packer(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
         keys: list[int] = []
         bodies: list[bytes] = []
         size = 0
+        ahead: deque[int] = deque()  # keys of texts that are read but not yet encoded
+
+        def texts() -> Iterator[str | None]:
+            for batch in batches:
+                for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    ahead.append(key)
+                    yield text.as_py()
 
         def shard() -> pa.RecordBatch:
             own = np.array(keys, dtype="<i8")
@@ -94,15 +104,13 @@ def _packer(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             kinds = [pa.int32()] * 2 + [pa.int64()] * 3 + [pa.binary()] * 5
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], names=list(row))
 
-        for batch in batches:
-            texts = encoder.encode((t.as_py() for t in batch.column(1)))
-            for key, body in zip(batch.column(0).to_pylist(), texts):
-                bodies.append(body + end)
-                keys.append(key)
-                size += len(bodies[-1])
-                if size >= SHARD_BYTES:
-                    yield shard()
-                    keys, bodies, size, number = [], [], 0, number + 1
+        for body in encoder.encode(texts(), TOGETHER):
+            bodies.append(body + end)
+            keys.append(ahead.popleft())
+            size += len(bodies[-1])
+            if size >= SHARD_BYTES:
+                yield shard()
+                keys, bodies, size, number = [], [], 0, number + 1
         if keys:
             yield shard()
     return pack

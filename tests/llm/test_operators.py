@@ -175,6 +175,13 @@ def test_the_encoder_holds_few_texts_at_a_time():
     assert len(read) < 500
 
 
+def test_tasks_of_a_process_share_the_tokenizer():
+    path = bpe.tokenizer_file("byte_bpe_50k.json")
+    first, second = bpe.WordEncoder(path, True), bpe.WordEncoder(path, True)
+    list(first.encode(["amber basil"]))
+    assert first.tokenizer is second.tokenizer and first.words and not second.words
+
+
 def test_toxic_words_are_learned_and_tolerate_inserted_characters():
     draw = random.Random(2)
     clean = [" ".join("".join(draw.choice(["ta", "ri", "no", "se", "lu"]) for _ in range(3)) for _ in range(30)) for _ in range(200)]
