@@ -30,6 +30,8 @@ LONGEST = 24  # longer words are read in pieces that overlap by half
 RUNS = range(4, 9)  # lengths of the parts by which guilty words are found
 SLOT_BITS = 24
 PURE = 0.95  # toxic texts among those with a telling word or part
+#: Words that scoring remembers, and words of texts that it scores together. Both bound the memory of a task.
+MOST_KNOWN, MOST_HELD = 100_000, 40_000
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SPELLED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 _STEPS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
@@ -251,7 +253,7 @@ def score_texts(model: ToxicityModel):
             size = 0
 
             def flush() -> None:
-                if len(known) > 300_000:
+                if len(known) > MOST_KNOWN:
                     known.clear()
                 new = [w for w in set().union(*[words for _, words in held_words]) if w not in known]
                 pieces = [(w, p) for w in new for p in _pieces(w)]
@@ -265,7 +267,7 @@ def score_texts(model: ToxicityModel):
             for i, text in enumerate(texts):
                 held_words.append((i, words_of(text)))
                 size += len(held_words[-1][1])
-                if size > 100_000:
+                if size > MOST_HELD:
                     flush()
                     held_words, size = [], 0
             flush()

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -191,6 +192,17 @@ def test_toxic_words_are_learned_and_tolerate_inserted_characters():
     assert bad > 0.5 and good < -0.5 and inserted > good
 
 
+def test_scores_do_not_depend_on_the_words_that_are_remembered(monkeypatch):
+    draw = random.Random(5)
+    texts = pd.Series([" ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(30)) for _ in range(60)])
+    model = toxicity.ToxicityModel(np.random.default_rng(1).normal(size=1 << toxicity.HASH_BITS), 0.0, 1.0, 0.0)
+    score = toxicity.score_texts(model).func
+    want = next(score(iter([texts])))
+    monkeypatch.setattr(toxicity, "MOST_KNOWN", 50)
+    monkeypatch.setattr(toxicity, "MOST_HELD", 100)
+    assert np.allclose(next(score(iter([texts]))), want)
+
+
 def test_toxic_words_may_be_made_of_parts_of_clean_words():
     draw = random.Random(2)
     clean = [" ".join("".join(draw.choice(["ta", "ri", "no", "se", "lu"]) for _ in range(3)) for _ in range(30)) for _ in range(400)]
